@@ -15,11 +15,11 @@ def _norm(v, places=6):
         if math.isnan(v):
             return "nan"
         return round(v, places) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     return v
 
@@ -36,8 +36,8 @@ def duckdb_rows(data_dir: str, sql: str):
 def assert_same_rows(df, data_dir: str, sql: str, places: int = 6):
     cols, expected = duckdb_rows(data_dir, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = Counter(_norm(tuple(r), places) for r in df.collect())
-    want = Counter(_norm(tuple(r), places) for r in expected)
+    got = Counter(tuple(_norm(x, places) for x in r) for r in df.collect())
+    want = Counter(tuple(_norm(x, places) for x in r) for r in expected)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
