@@ -168,8 +168,10 @@ def list_diversity(lists: DataFrame, products: DataFrame, k: int = LIST_DEPTH) -
     """
     top = lists.where(F.col("list_type").isin("C", "S") & (F.col("position") <= k)).select(
         "run_id", "qid", "doc_id", "position")
-    levels = path_levels(products.select(F.col("asin").alias("doc_id"), "cat_list"), "doc_id")
-    item_levels = top.join(levels, "doc_id")
+    listed = top.select("doc_id").distinct()
+    paths = products.select(F.col("asin").alias("doc_id"), "cat_list").join(
+        listed, "doc_id", "left_semi")
+    item_levels = top.join(path_levels(paths, "doc_id"), "doc_id")
     a = item_levels.select("run_id", "qid", "category", F.col("position").alias("p1"),
                            F.col("rfrac").alias("f1"))
     b = item_levels.select("run_id", "qid", "category", F.col("position").alias("p2"),
