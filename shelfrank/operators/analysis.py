@@ -5,18 +5,17 @@ From it: a wide per-query table, the metric names, the NDCG / Kappa / ILS select
 NDCG by the reference product's category, and per-group means with bootstrap
 intervals.
 
-The intervals use a Poisson bootstrap: each value enters resample ``b`` with a weight
-drawn from Poisson(1), seeded by a hash of (seed, b, line_id). That needs no
-per-group indexing or collection, scales with the rows, and is reproducible.
+The intervals come from a seeded percentile bootstrap computed with joins and
+aggregations (see ``bootstrap_summary``), so they are reproducible and no group is
+ever collected into one task.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbering import dense_number
 from shelfrank.functions.text import drop_last_char
 
 PIVOT_METRICS = ["PoolNDCG_10", "agreement", "nDCG_10", "diversity"]
@@ -66,36 +65,34 @@ def ndcg_by_category(selected: DataFrame, topics: DataFrame, products: DataFrame
                     F.col("value").alias("NDCG")))
 
 
-def _poisson_one(u: Column, max_k: int = 12) -> Column:
-    """Inverse-CDF draw from Poisson(1) for a uniform ``u`` in [0, 1)."""
-    cdf, p, expr = 0.0, math.exp(-1.0), F.lit(max_k)
-    bounds = []
-    for k in range(max_k):
-        cdf += p
-        bounds.append((k, cdf))
-        p = p / (k + 1)
-    for k, c in reversed(bounds):
-        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
-    return expr
-
-
 def bootstrap_summary(values: DataFrame, by: list[str], value_col: str = "value",
                       id_col: str = "line_id", samples: int = BOOTSTRAP_SAMPLES,
                       seed: int = BOOTSTRAP_SEED, level: float = 0.95) -> DataFrame:
-    """Per group: n, mean and a percentile bootstrap interval of the mean."""
-    v = values.where(F.col(value_col).isNotNull())
-    stats = v.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("n"),
-                               F.avg(value_col).alias("mean"))
-    draws = v.select(*by, F.col(value_col).alias("_v"), F.col(id_col).alias("_id"),
-                     F.explode(F.sequence(F.lit(1), F.lit(samples))).alias("_b"))
-    h = F.xxhash64(F.lit(seed), F.col("_b"), F.col("_id"))
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
-    weighted = draws.withColumn("_w", _poisson_one(u)).where(F.col("_w") > 0)
-    means = (weighted.groupBy(*by, "_b")
-             .agg((F.sum(F.col("_w") * F.col("_v")) / F.sum("_w")).alias("_m")))
+    """Per group: n, mean and a percentile bootstrap interval of the mean.
+
+    Each resample draws n values of the group with replacement. Values are numbered
+    0..n-1 inside their group from one global dense numbering (no group is gathered
+    into a task); value j of resample b is the one at index ``hash(seed, group, b, j)
+    mod n``, found by an equi-join. Resample means are exact averages.
+    """
+    v = values.where(F.col(value_col).isNotNull()).select(
+        *by, F.col(value_col).alias("_v"), F.col(id_col).alias("_id"),
+        F.to_json(F.struct(*[F.col(c) for c in by])).alias("_g"))
+    numbered = dense_number(v, ["_g", "_id"], "_pos")
+    groups = numbered.groupBy("_g", *by).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("_v").alias("mean"),
+        F.min("_pos").alias("_first"))
+    indexed = numbered.join(groups.select("_g", "_first", "n"), "_g").select(
+        "_g", (F.col("_pos") - F.col("_first")).alias("_j"), "_v", "n")
+    draws = indexed.select("_g", "_j", "n",
+                           F.explode(F.sequence(F.lit(1), F.lit(samples))).alias("_b"))
+    h = F.xxhash64(F.lit(seed), F.col("_g"), F.col("_b"), F.col("_j"))
+    draws = draws.select("_g", "_b", F.pmod(h, F.col("n")).alias("_j"))
+    picked = draws.join(indexed.select("_g", "_j", "_v"), ["_g", "_j"])
+    means = picked.groupBy("_g", "_b").agg(F.avg("_v").alias("_m"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    ci = means.groupBy(*by).agg(F.percentile("_m", [lo, hi]).alias("_q"))
-    joined = stats.join(ci, by, "left")
+    ci = means.groupBy("_g").agg(F.percentile("_m", [lo, hi]).alias("_q"))
+    joined = groups.join(ci, "_g", "left")
     single = F.col("n") == 1
     return joined.select(
         *by, "n", F.col("mean").cast("double"),
