@@ -105,9 +105,21 @@ def latest_records(meta: DataFrame, key: str = "parent_asin") -> DataFrame:
     return picked.select(key, *[F.col("_r")[c].alias(c) for c in cols])
 
 
+def latest_products(meta: DataFrame, asins: DataFrame | None = None) -> DataFrame:
+    """Catalog rows of each product's latest record, without numbering.
+
+    ``asins`` (column ``asin``) restricts the products before the aggregation, so only
+    their records are grouped.
+    """
+    if asins is not None:
+        meta = meta.join(asins.select(F.col("asin").alias("parent_asin")), "parent_asin",
+                         "left_semi")
+    return latest_records(meta).select(*_catalog_projection())
+
+
 def assign_product_ids(meta: DataFrame) -> DataFrame:
     """Products (latest record per ASIN) numbered 1..n by ASIN as ``prod_id``."""
-    latest = latest_records(meta).select(*_catalog_projection())
+    latest = latest_products(meta)
     numbered = dense_number(latest, ["asin"], "prod_id")
     return numbered.select("prod_id", "asin", "category", "title", "cat_list",
                            "n_desc_entries", "desc_len", "rating_count")

@@ -60,7 +60,10 @@ def user_product_counts(ratings: DataFrame, screened: DataFrame) -> DataFrame:
     """(user_id, prod_id, n): rating rows per user and screened product."""
     joined = ratings.select("user_id", "parent_asin").join(
         screened.select("prod_id", F.col("asin").alias("parent_asin")), "parent_asin")
-    return joined.groupBy("user_id", "prod_id").agg(F.count(F.lit(1)).alias("n"))
+    # Hash-partitioning by user alone serves both this aggregation and the self-join
+    # on user that follows, so the rating rows are shuffled once.
+    return (joined.repartition("user_id")
+            .groupBy("user_id", "prod_id").agg(F.count(F.lit(1)).alias("n")))
 
 
 def corating_pairs_from_counts(counts: DataFrame) -> DataFrame:
@@ -70,10 +73,12 @@ def corating_pairs_from_counts(counts: DataFrame) -> DataFrame:
     upper = (a.join(b, "user_id").where(F.col("prod1") < F.col("prod2"))
              .groupBy("prod1", "prod2")
              .agg(F.sum(F.col("n1") * F.col("n2")).alias("n_corates")))
-    mirrored = upper.select(F.col("prod2").alias("prod1"), F.col("prod1").alias("prod2"),
-                            "n_corates")
-    return upper.unionByName(mirrored).select(
-        F.col("prod1").cast("bigint"), F.col("prod2").cast("bigint"),
+    # Both orientations from one pass over the triangle (a union would compute it twice).
+    both = F.explode(F.array(
+        F.struct(F.col("prod1").alias("p1"), F.col("prod2").alias("p2")),
+        F.struct(F.col("prod2").alias("p1"), F.col("prod1").alias("p2"))))
+    return upper.select(both.alias("_o"), "n_corates").select(
+        F.col("_o.p1").cast("bigint").alias("prod1"), F.col("_o.p2").cast("bigint").alias("prod2"),
         F.col("n_corates").cast("bigint"))
 
 

@@ -32,9 +32,13 @@ def select_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.select_metric(_lines(Tables(spark, data_dir)))
 
 
+def _topic_products(t: Tables) -> DataFrame:
+    """Latest catalog rows of the topics' reference products."""
+    return cat.latest_products(t.product_meta, t.rec_topics.selectExpr("query_asin AS asin"))
+
+
 def _ndcg_by_category(t: Tables) -> DataFrame:
-    return an.ndcg_by_category(an.select_metric(_lines(t)), t.rec_topics,
-                               cat.assign_product_ids(t.product_meta))
+    return an.ndcg_by_category(an.select_metric(_lines(t)), t.rec_topics, _topic_products(t))
 
 
 def ndcg_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +65,7 @@ def run_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     sinks.write_parquet(an.metric_names(lines), f"{out_dir}/metric_names")
     sinks.write_parquet(an.pivot_metrics(lines), f"{out_dir}/pivot_metrics")
     selected = an.select_metric(lines)
-    by_category = an.ndcg_by_category(selected, t.rec_topics,
-                                      cat.assign_product_ids(t.product_meta))
+    by_category = an.ndcg_by_category(selected, t.rec_topics, _topic_products(t))
     sinks.write_parquet(by_category, f"{out_dir}/ndcg_by_category")
     by_category = spark.read.parquet(f"{out_dir}/ndcg_by_category")
     category_values = by_category.selectExpr("line_id", "'NDCG' AS measure", "category", "team",

@@ -68,7 +68,13 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return rec.list_diversity(_lists(t), cat.assign_product_ids(t.product_meta))
+    lists = _lists(t)
+    return rec.list_diversity(lists, _listed_products(t, lists))
+
+
+def _listed_products(t: Tables, lists: DataFrame) -> DataFrame:
+    """Latest catalog rows of the products that appear in some list."""
+    return cat.latest_products(t.product_meta, lists.select(F.col("doc_id").alias("asin")))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ def rec_run_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sinks.write_parquet(report, f"{out_dir}/invalid_runs")
     sinks.write_parquet(rec.rec_lists(t.run_rows, t.rec_topics), f"{out_dir}/lists")
     lists = spark.read.parquet(f"{out_dir}/lists")
-    scores = with_run_means(list_metrics(lists, _judged(t), cat.assign_product_ids(t.product_meta)))
+    scores = with_run_means(list_metrics(lists, _judged(t), _listed_products(t, lists)))
     sinks.write_parquet(scores, f"{out_dir}/list_metrics")
     return spark.read.parquet(f"{out_dir}/list_metrics")
 
@@ -140,7 +146,7 @@ def title_candidates(spark: SparkSession, t: Tables, out_dir: str, depth: int =
     topics = t.rec_topics.select(F.col("qid").alias("topic"), "query_asin", "product_title")
     hits = rt.bm25_search(index, topics.select(F.col("topic").alias("qid"),
                                                F.col("product_title").alias("query")), depth + 1)
-    leaf = cat.assign_product_ids(t.product_meta).select(
+    leaf = cat.latest_products(t.product_meta).select(
         "asin", F.try_element_at(F.col("cat_list"), F.lit(-1)).alias("leaf"))
     topic_leaf = topics.join(leaf.withColumnRenamed("asin", "query_asin")
                              .withColumnRenamed("leaf", "topic_leaf"), "query_asin", "left")
