@@ -130,22 +130,22 @@ def run_file_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sinks.read_run_files(spark, f"{out_dir}/runs")
 
 
-def title_candidates(spark: SparkSession, t: Tables, out_dir: str, depth: int = 200
-                     ) -> DataFrame:
+def title_candidates(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     """Scored candidates (topic, asin, relation, score) for every recommendation topic.
 
-    BM25 over the corpus titles and descriptions, queried with the topic product's
-    title, gives ``depth`` candidates per topic (the topic product itself excluded).
-    A candidate whose leaf category equals the topic product's is a substitute (S),
-    any other a complement (C).
+    Every corpus product sharing a term with the topic product's title is a candidate,
+    scored by BM25 over the corpus titles and descriptions (the topic product itself
+    excluded). A candidate whose leaf category equals the topic product's is a
+    substitute (S), any other a complement (C). No depth is cut here: the list
+    builder's ranking windows keep the best per topic and relation.
     """
     corpus = corpus_of(t).where(F.col("id").isNotNull())
     docs = corpus.select(F.col("id").alias("doc_id"), "title",
                          F.coalesce(F.col("desc"), F.lit("")).alias("contents")).distinct()
     index = index_collection(spark, docs, f"{out_dir}/title_index")
     topics = t.rec_topics.select(F.col("qid").alias("topic"), "query_asin", "product_title")
-    hits = rt.bm25_search(index, topics.select(F.col("topic").alias("qid"),
-                                               F.col("product_title").alias("query")), depth + 1)
+    hits = rt.bm25_scores(index, topics.select(F.col("topic").alias("qid"),
+                                              F.col("product_title").alias("query")))
     leaf = cat.latest_products(t.product_meta).select(
         "asin", F.try_element_at(F.col("cat_list"), F.lit(-1)).alias("leaf"))
     topic_leaf = topics.join(leaf.withColumnRenamed("asin", "query_asin")
