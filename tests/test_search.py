@@ -28,3 +28,16 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("frequent_df", [0, 3, 20, 100])
+def test_two_phase_search_is_exact(spark, request, which, frequent_df, tmp_out):
+    """Any split into rare and frequent terms gives the same top 100 as full scoring."""
+    from shelfrank.sources.tables import Tables
+    data_dir = request.getfixturevalue(which)
+    t = Tables(spark, data_dir)
+    index = ps.index_collection(spark, t.collection_docs, f"{tmp_out}/index")
+    topics = ps.search_topics(spark, data_dir, tmp_out)
+    run = rt.bm25_search(index, topics, frequent_df=frequent_df)
+    assert_same_rows(run, data_dir, ps.BM25_SEARCH_SQL)
