@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from shelfrank.sources import sinks
 from shelfrank.sources.tables import TABLE_COLUMNS
 
+# Batches between snapshots of the accumulated user counts.
+COMPACT_EVERY = 16
 RATING_SCHEMA = "user_id string, parent_asin string, rating double, timestamp bigint, " \
                 "source_file string"
 
@@ -68,38 +70,63 @@ def pair_deltas(batch_counts: DataFrame, earlier_counts: DataFrame) -> DataFrame
 
 
 class CoratingState:
-    """The stored per-batch user counts and pair deltas of one stream under ``root``."""
+    """The stored per-batch user counts and pair deltas of one stream under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every ``compact_every`` batches the user counts so far are also stored as one
+    snapshot, so a batch reads the latest snapshot plus the few batches after it
+    instead of every earlier batch. Snapshots are rewritten whole when their batch is
+    replayed, so they stay exact.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
-    def _batches(self, kind: str, before: int | None = None) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            df = self.spark.read.parquet(f"{self.root}/{kind}")
+            return self.spark.read.parquet(path)
         except AnalysisException:
-            # Nothing stored yet: the stream has not finished a batch.
+            # Nothing stored there yet.
             return None
-        if before is not None:
-            df = df.where(F.col("batch") < before)
-        return df
+
+    def _snapshot_path(self, upto: int) -> str:
+        return f"{self.root}/snapshots/upto={upto}"
 
     def earlier_counts(self, batch_id: int) -> DataFrame:
-        stored = self._batches("user_counts", batch_id)
-        if stored is None:
+        """(user_id, prod_id, old): rating rows per user and product before ``batch_id``."""
+        upto = (batch_id // self.compact_every) * self.compact_every - 1
+        parts = []
+        snapshot = self._read(self._snapshot_path(upto)) if upto >= 0 else None
+        if snapshot is None:
+            upto = -1
+        else:
+            parts.append(snapshot.select("user_id", "prod_id", "old"))
+        stored = self._read(f"{self.root}/user_counts")
+        if stored is not None:
+            parts.append(stored.where((F.col("batch") > upto) & (F.col("batch") < batch_id))
+                         .select("user_id", "prod_id", F.col("b").alias("old")))
+        if not parts:
             return self.spark.createDataFrame([], "user_id string, prod_id bigint, old bigint")
-        return stored.groupBy("user_id", "prod_id").agg(F.sum("b").alias("old"))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return rows.groupBy("user_id", "prod_id").agg(F.sum("old").alias("old"))
 
     def write_batch(self, batch_id: int, batch_counts: DataFrame) -> None:
         """Store a batch's user counts, then its pair deltas against earlier batches."""
         path = f"{self.root}/user_counts/batch={batch_id}"
         sinks.write_parquet(batch_counts, path)
         stored = self.spark.read.parquet(path)
-        sinks.write_parquet(pair_deltas(stored, self.earlier_counts(batch_id)),
+        earlier = self.earlier_counts(batch_id)
+        sinks.write_parquet(pair_deltas(stored, earlier),
                             f"{self.root}/pair_deltas/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            through = earlier.unionByName(stored.select("user_id", "prod_id",
+                                                        F.col("b").alias("old")))
+            sinks.write_parquet(through.groupBy("user_id", "prod_id")
+                                .agg(F.sum("old").alias("old")), self._snapshot_path(batch_id))
 
     def counts(self) -> DataFrame:
-        deltas = self._batches("pair_deltas")
+        deltas = self._read(f"{self.root}/pair_deltas")
         if deltas is None:
             return self.spark.createDataFrame(
                 [], "prod1 bigint, prod2 bigint, n_corates bigint")
@@ -109,14 +136,15 @@ class CoratingState:
 
 
 def run_corating_stream(spark: SparkSession, ratings_path: str, screened: DataFrame,
-                        root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                        root: str, max_files_per_trigger: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every ratings file not yet seen under ``root`` and return the counts.
 
     ``root`` holds the stream checkpoint and the batch outputs; running again with the
     same ``root`` resumes after the last committed batch. ``screened`` is
     ``(prod_id, asin)`` and should be a stored table, so every batch sees the same set.
     """
-    state = CoratingState(spark, root)
+    state = CoratingState(spark, root, compact_every)
     reader = spark.readStream.schema(RATING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
