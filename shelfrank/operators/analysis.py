@@ -22,6 +22,8 @@ PIVOT_METRICS = ["PoolNDCG_10", "agreement", "nDCG_10", "diversity"]
 NDCG_METRICS = ("PoolNDCG_10", "nDCG_10")
 BOOTSTRAP_SAMPLES = 1000
 BOOTSTRAP_SEED = 20250
+BOOTSTRAP_DRAW_BUDGET = 400_000
+BOOTSTRAP_MAX_SAMPLES = 50_000
 JUDGMENT_CODES = ["C0", "C1", "C2", "S0", "S1", "S2", "NR", "UA"]
 
 
@@ -67,10 +69,15 @@ def ndcg_by_category(selected: DataFrame, topics: DataFrame, products: DataFrame
 
 def bootstrap_summary(values: DataFrame, by: list[str], value_col: str = "value",
                       id_col: str = "line_id", samples: int = BOOTSTRAP_SAMPLES,
-                      seed: int = BOOTSTRAP_SEED, level: float = 0.95) -> DataFrame:
+                      seed: int = BOOTSTRAP_SEED, level: float = 0.95,
+                      draw_budget: int = BOOTSTRAP_DRAW_BUDGET,
+                      max_samples: int = BOOTSTRAP_MAX_SAMPLES) -> DataFrame:
     """Per group: n, mean and a percentile bootstrap interval of the mean.
 
-    Each resample draws n values of the group with replacement. Values are numbered
+    Each resample draws n values of the group with replacement. A group gets at
+    least ``samples`` resamples, and small groups get more (up to ``max_samples``)
+    so that each group gets about ``draw_budget`` draws: small samples have the most
+    skewed resampling distributions, and their resamples are the cheapest. Values are numbered
     0..n-1 inside their group from one global dense numbering (no group is gathered
     into a task); value j of resample b is the one at index ``hash(seed, group, b, j)
     mod n``, found by an equi-join. Resample means are exact averages.
@@ -79,20 +86,23 @@ def bootstrap_summary(values: DataFrame, by: list[str], value_col: str = "value"
         *by, F.col(value_col).alias("_v"), F.col(id_col).alias("_id"),
         F.to_json(F.struct(*[F.col(c) for c in by])).alias("_g"))
     numbered = dense_number(v, ["_g", "_id"], "_pos")
+    # A group's first global position is unique, so it serves as a numeric group id.
     groups = numbered.groupBy("_g", *by).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("_v").alias("mean"),
-        F.min("_pos").alias("_first"))
-    indexed = numbered.join(groups.select("_g", "_first", "n"), "_g").select(
-        "_g", (F.col("_pos") - F.col("_first")).alias("_j"), "_v", "n")
-    draws = indexed.select("_g", "_j", "n",
-                           F.explode(F.sequence(F.lit(1), F.lit(samples))).alias("_b"))
-    h = F.xxhash64(F.lit(seed), F.col("_g"), F.col("_b"), F.col("_j"))
-    draws = draws.select("_g", "_b", F.pmod(h, F.col("n")).alias("_j"))
-    picked = draws.join(indexed.select("_g", "_j", "_v"), ["_g", "_j"])
-    means = picked.groupBy("_g", "_b").agg(F.avg("_v").alias("_m"))
+        F.min("_pos").alias("_gid"))
+    indexed = numbered.join(groups.select("_g", "_gid", "n"), "_g").select(
+        "_gid", (F.col("_pos") - F.col("_gid")).alias("_j"), "_v", "n")
+    resamples = F.least(F.lit(max_samples), F.greatest(
+        F.lit(samples), F.ceil(F.lit(draw_budget) / F.col("n")).cast("int")))
+    draws = indexed.select("_gid", "_j", "n",
+                           F.explode(F.sequence(F.lit(1), resamples)).alias("_b"))
+    h = F.xxhash64(F.lit(seed), F.col("_gid"), F.col("_b"), F.col("_j"))
+    draws = draws.select("_gid", "_b", F.pmod(h, F.col("n")).alias("_j"))
+    picked = draws.join(indexed.select("_gid", "_j", "_v"), ["_gid", "_j"])
+    means = picked.groupBy("_gid", "_b").agg(F.avg("_v").alias("_m"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    ci = means.groupBy("_g").agg(F.percentile("_m", [lo, hi]).alias("_q"))
-    joined = groups.join(ci, "_g", "left")
+    ci = means.groupBy("_gid").agg(F.percentile("_m", [lo, hi]).alias("_q"))
+    joined = groups.join(ci, "_gid", "left")
     single = F.col("n") == 1
     return joined.select(
         *by, "n", F.col("mean").cast("double"),
