@@ -70,7 +70,8 @@ def run_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     by_category = spark.read.parquet(f"{out_dir}/ndcg_by_category")
     category_values = by_category.selectExpr("line_id", "'NDCG' AS measure", "category", "team",
                                              "Ranking", "NDCG AS value")
-    sinks.write_parquet(an.metric_summary(category_values, ["category"]),
+    # The per-category table feeds charts of many small groups: plain 1000 resamples.
+    sinks.write_parquet(an.metric_summary(category_values, ["category"], draw_budget=0),
                         f"{out_dir}/category_summary")
     sinks.write_parquet(an.metric_summary(selected), f"{out_dir}/metric_summary")
     return spark.read.parquet(f"{out_dir}/metric_summary")

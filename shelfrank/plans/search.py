@@ -39,10 +39,7 @@ def search_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def index_collection(spark: SparkSession, docs: DataFrame, path: str) -> rt.Index:
     """Build postings, terms and totals of ``docs`` once, store them and read them back."""
-    postings_path = f"{path}/postings_build"
-    sinks.write_parquet(rt.build_index(docs), postings_path)
-    postings = spark.read.parquet(postings_path)
-    rt.write_index(postings, rt.term_table(postings), rt.collection_totals(postings, docs), path)
+    rt.write_index(spark, docs, path)
     return rt.Index(spark, path)
 
 
