@@ -6,8 +6,8 @@ products, the pairs of rating rows by one user.
 
 Ratings are first reduced to (user, product, n). A pair of products rated by one user
 then contributes ``n1 * n2``. Only one triangle (prod1 < prod2) is joined and summed,
-and the result is mirrored. Heavy users are split by adaptive skew-join handling; no
-user is capped, so counts stay exact.
+and the result is mirrored. A user with very many products is paired block by block
+across many tasks; no user is capped, so counts stay exact.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.pairs import BLOCK_ROWS, group_pair_join
+from shelfrank.session import checkpoint_dir
+
 # Categories considered for screening.
 SCREEN_CATEGORIES = ("Electronics", "Health_and_Household", "Home_and_Kitchen",
                      "Cell_Phones_and_Accessories", "Office_Products", "Patio_Lawn_and_Garden",
@@ -57,20 +60,29 @@ def screened_category_stats(products: DataFrame, screened: DataFrame) -> DataFra
 
 
 def user_product_counts(ratings: DataFrame, screened: DataFrame) -> DataFrame:
-    """(user_id, prod_id, n): rating rows per user and screened product."""
+    """(user_id, prod_id, n): rating rows per user and screened product.
+
+    The aggregation shuffles on both columns, so one very active user's ratings are
+    spread over many tasks rather than sent to one.
+    """
     joined = ratings.select("user_id", "parent_asin").join(
         screened.select("prod_id", F.col("asin").alias("parent_asin")), "parent_asin")
-    # Hash-partitioning by user alone serves both this aggregation and the self-join
-    # on user that follows, so the rating rows are shuffled once.
-    return (joined.repartition("user_id")
-            .groupBy("user_id", "prod_id").agg(F.count(F.lit(1)).alias("n")))
+    return joined.groupBy("user_id", "prod_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def corating_pairs_from_counts(counts: DataFrame) -> DataFrame:
-    """Symmetric (prod1, prod2, n_corates) from (user_id, prod_id, n) rows."""
+def corating_pairs_from_counts(counts: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Symmetric (prod1, prod2, n_corates) from (user_id, prod_id, n) rows.
+
+    The counts are checkpointed once: both sides of the pairing and the count of
+    each user's products read the stored table. Users with more than ``block_rows``
+    products are paired block by block (``group_pair_join``).
+    """
+    checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     a = counts.select("user_id", F.col("prod_id").alias("prod1"), F.col("n").alias("n1"))
     b = counts.select("user_id", F.col("prod_id").alias("prod2"), F.col("n").alias("n2"))
-    upper = (a.join(b, "user_id").where(F.col("prod1") < F.col("prod2"))
+    upper = (group_pair_join(a, b, "user_id", block_rows)
+             .where(F.col("prod1") < F.col("prod2"))
              .groupBy("prod1", "prod2")
              .agg(F.sum(F.col("n1") * F.col("n2")).alias("n_corates")))
     # Both orientations from one pass over the triangle (a union would compute it twice).

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbering import dense_number
+from shelfrank.operators.pairs import BLOCK_ROWS, group_pair_join
+from shelfrank.session import checkpoint_dir
 
 PIVOT_LABELS = ["C", "E", "I", "S"]
 # Relation types in their declared order: irrelevant, substitute, complement.
@@ -45,20 +47,24 @@ def _relation_of(label: Column) -> Column:
     return F.when(label == "E", F.lit("S")).otherwise(label)
 
 
-def mine_relationships(usable: DataFrame, refs: DataFrame | None = None) -> DataFrame:
+def mine_relationships(usable: DataFrame, refs: DataFrame | None = None,
+                       block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Edges (ref_asin, tgt_asin, rel_type) as a bag, one per pairing.
 
     ``refs`` optionally restricts the reference products (column ``ref_asin``) before
-    pairing, which is how the training judgments avoid the full pair table.
+    pairing, which is how the training judgments avoid the full pair table. A query
+    with more than ``block_rows`` rows on a side is paired block by block.
     """
-    rows = usable.select("query_id", "product_id", "esci_label")
+    # Stored once: the pairing's two sides and its per-query row counts read it.
+    checkpoint_dir(usable.sparkSession)
+    rows = usable.select("query_id", "product_id", "esci_label").checkpoint(eager=True)
     exact = rows.where(F.col("esci_label") == "E").select(
         "query_id", F.col("product_id").alias("ref_asin"))
     if refs is not None:
         exact = exact.join(refs.select("ref_asin"), "ref_asin", "left_semi")
     targets = rows.select("query_id", F.col("product_id").alias("tgt_asin"),
                           _relation_of(F.col("esci_label")).alias("rel_type"))
-    return (exact.join(targets, "query_id")
+    return (group_pair_join(exact, targets, "query_id", block_rows)
             .where(F.col("ref_asin") != F.col("tgt_asin"))
             .select("ref_asin", "tgt_asin", "rel_type"))
 

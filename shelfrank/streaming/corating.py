@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.pairs import BLOCK_ROWS, group_pair_join
+from shelfrank.session import checkpoint_dir
 from shelfrank.sources import sinks
 from shelfrank.sources.tables import TABLE_COLUMNS
 
@@ -45,25 +47,31 @@ def batch_user_counts(batch: DataFrame, screened: DataFrame) -> DataFrame:
     return joined.groupBy("user_id", "prod_id").agg(F.count(F.lit(1)).alias("b"))
 
 
-def pair_deltas(batch_counts: DataFrame, earlier_counts: DataFrame) -> DataFrame:
+def pair_deltas(batch_counts: DataFrame, earlier_counts: DataFrame,
+                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(prod1, prod2, delta) for ordered pairs of different products, from one batch.
 
     ``batch_counts`` is ``(user_id, prod_id, b)``; ``earlier_counts`` is
-    ``(user_id, prod_id, old)`` over all earlier batches.
+    ``(user_id, prod_id, old)`` over all earlier batches. Users with more than
+    ``block_rows`` products on a side are paired block by block.
     """
+    checkpoint_dir(batch_counts.sparkSession)
     users = batch_counts.select("user_id").distinct()
     old = earlier_counts.join(users, "user_id", "left_semi")
     after = (old.join(batch_counts, ["user_id", "prod_id"], "full")
              .select("user_id", "prod_id", F.coalesce("old", F.lit(0)).alias("old"),
-                     (F.coalesce("old", F.lit(0)) + F.coalesce("b", F.lit(0))).alias("new")))
+                     (F.coalesce("old", F.lit(0)) + F.coalesce("b", F.lit(0))).alias("new"))
+             .checkpoint(eager=True))
     b1 = batch_counts.select("user_id", F.col("prod_id").alias("prod1"), F.col("b").alias("b1"))
     n2 = after.select("user_id", F.col("prod_id").alias("prod2"), F.col("new").alias("new2"))
-    first = (b1.join(n2, "user_id").where(F.col("prod1") != F.col("prod2"))
+    first = (group_pair_join(b1, n2, "user_id", block_rows)
+             .where(F.col("prod1") != F.col("prod2"))
              .select("prod1", "prod2", (F.col("b1") * F.col("new2")).alias("delta")))
     o1 = after.where(F.col("old") > 0).select(
         "user_id", F.col("prod_id").alias("prod1"), F.col("old").alias("old1"))
     b2 = batch_counts.select("user_id", F.col("prod_id").alias("prod2"), F.col("b").alias("b2"))
-    second = (o1.join(b2, "user_id").where(F.col("prod1") != F.col("prod2"))
+    second = (group_pair_join(o1, b2, "user_id", block_rows)
+              .where(F.col("prod1") != F.col("prod2"))
               .select("prod1", "prod2", (F.col("old1") * F.col("b2")).alias("delta")))
     return (first.unionByName(second).groupBy("prod1", "prod2")
             .agg(F.sum("delta").alias("delta")))
