@@ -74,6 +74,10 @@ def validated_meta_records(meta: DataFrame, strict: bool = False) -> tuple[DataF
     return valid, rejects
 
 
+CATALOG_COLUMNS = ["category", "asin", "title", "cat_list", "n_desc_entries", "desc_len",
+                   "rating_count"]
+
+
 def _catalog_projection() -> list[Column]:
     desc = F.col("description")
     return [category_of_meta_file(F.col("source_file")).alias("category"),
@@ -114,7 +118,10 @@ def latest_products(meta: DataFrame, asins: DataFrame | None = None) -> DataFram
     if asins is not None:
         meta = meta.join(asins.select(F.col("asin").alias("parent_asin")), "parent_asin",
                          "left_semi")
-    return latest_records(meta).select(*_catalog_projection())
+    # The projection reads one record only, so it is applied before the aggregation:
+    # descriptions, images and details never cross the shuffle.
+    narrow = meta.select("line_seq", *_catalog_projection())
+    return latest_records(narrow, key="asin").select(*CATALOG_COLUMNS)
 
 
 def assign_product_ids(meta: DataFrame) -> DataFrame:
