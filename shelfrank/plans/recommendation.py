@@ -124,7 +124,7 @@ def rec_run_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def run_file_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
-    """Write every run as six-column TSV (one file per run) and read the files back."""
+    """Write every run as six-column TSV (a folder of part files per run) and read it back."""
     out_dir = out_dir or job_dir(spark, "run_file_roundtrip")
     sinks.write_run_files(Tables(spark, data_dir).run_rows, f"{out_dir}/runs")
     return sinks.read_run_files(spark, f"{out_dir}/runs")

@@ -53,13 +53,17 @@ def write_tsv_lines(df: DataFrame, path: str, columns: list[str], order_by: list
 
 
 def write_run_files(run: DataFrame, path: str) -> None:
-    """Six-column TSV (qid, iter, doc_id, rank, score, run_id), one file per run.
+    """Six-column TSV lines (qid, iter, doc_id, rank, score, run_id) under ``run=<run_id>/``.
 
-    Scores are written with Java's shortest round-trip form; a NULL score is empty.
+    Each run is a folder of part files written by the tasks that hold its rows, so no
+    run is gathered into one task; the part files together are the run file, and
+    inside each one lines are ordered by topic and rank. Scores are written with
+    Java's shortest round-trip form; a NULL score is empty.
     """
     line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in RUN_COLUMNS])
-    (run.select(line.alias("value"), F.col("run_id").alias("run"))
-     .repartition("run")
+    (run.select(line.alias("value"), F.col("run_id").alias("run"), "qid", "rank")
+     .sortWithinPartitions("run", "qid", "rank")
+     .select("value", "run")
      .write.mode("overwrite").partitionBy("run").text(path))
 
 
