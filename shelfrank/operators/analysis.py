@@ -98,7 +98,9 @@ def bootstrap_summary(values: DataFrame, by: list[str], value_col: str = "value"
                            F.explode(F.sequence(F.lit(1), resamples)).alias("_b"))
     h = F.xxhash64(F.lit(seed), F.col("_gid"), F.col("_b"), F.col("_j"))
     draws = draws.select("_gid", "_b", F.pmod(h, F.col("n")).alias("_j"))
-    picked = draws.join(indexed.select("_gid", "_j", "_v"), ["_gid", "_j"])
+    # Size estimates do not count an explode's copies, so the planner could take the
+    # draws for a small table and broadcast them; the join is pinned to a sort-merge.
+    picked = draws.hint("merge").join(indexed.select("_gid", "_j", "_v"), ["_gid", "_j"])
     means = picked.groupBy("_gid", "_b").agg(F.avg("_v").alias("_m"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     ci = means.groupBy("_gid").agg(F.percentile("_m", [lo, hi]).alias("_q"))
