@@ -48,3 +48,21 @@ def test_corating_pairs_unchanged_by_splitting(spark):
     assert by_pair[(3, 2)] == by_pair[(2, 3)]
     assert all(p1 != p2 for p1, p2, _ in plain)
     assert len(plain) == 11 * 10
+
+
+def test_category_distance_unchanged_by_splitting(spark):
+    from shelfrank.operators.taxonomy import category_distance
+    # Made-up catalog: one root shared by every path, one path shared by many products,
+    # a product without a path and a repeated product id.
+    rows = ([(f"A{i:02d}", ["Root", "Kitchen", "Pans"]) for i in range(9)]
+            + [("B01", ["Root", "Garden"]), ("B02", ["Root", "Kitchen"]), ("B03", ["Other"]),
+               ("B04", None), ("B05", ["Pans"]), ("A00", ["Root", "Kitchen", "Pans"])])
+    products = spark.createDataFrame(rows, "asin string, cat_list array<string>")
+    judged = products.select("asin").distinct()
+    plain = _rows(category_distance(products, judged, block_rows=1_000_000))
+    split = _rows(category_distance(products, judged, block_rows=2))
+    assert plain == split
+    got = {(a, b): (d, f) for a, b, d, f in plain}
+    assert got[("A01", "B01")] == (2 + 1, 2 / 3 + 1 / 2)
+    assert got[("A01", "B05")] == (0, 0.0)
+    assert ("A01", "B03") not in got and ("B04", "B04") not in got
