@@ -24,6 +24,8 @@ BOOTSTRAP_SAMPLES = 1000
 BOOTSTRAP_SEED = 20250
 BOOTSTRAP_DRAW_BUDGET = 400_000
 BOOTSTRAP_MAX_SAMPLES = 50_000
+# Value tables up to this many rows are broadcast to the resampling join.
+BROADCAST_VALUES = 1_000_000
 JUDGMENT_CODES = ["C0", "C1", "C2", "S0", "S1", "S2", "NR", "UA"]
 
 
@@ -71,7 +73,8 @@ def bootstrap_summary(values: DataFrame, by: list[str], value_col: str = "value"
                       id_col: str = "line_id", samples: int = BOOTSTRAP_SAMPLES,
                       seed: int = BOOTSTRAP_SEED, level: float = 0.95,
                       draw_budget: int = BOOTSTRAP_DRAW_BUDGET,
-                      max_samples: int = BOOTSTRAP_MAX_SAMPLES) -> DataFrame:
+                      max_samples: int = BOOTSTRAP_MAX_SAMPLES,
+                      broadcast_values: int = BROADCAST_VALUES) -> DataFrame:
     """Per group: n, mean and a percentile bootstrap interval of the mean.
 
     Each resample draws n values of the group with replacement. A group gets at
@@ -98,9 +101,15 @@ def bootstrap_summary(values: DataFrame, by: list[str], value_col: str = "value"
                            F.explode(F.sequence(F.lit(1), resamples)).alias("_b"))
     h = F.xxhash64(F.lit(seed), F.col("_gid"), F.col("_b"), F.col("_j"))
     draws = draws.select("_gid", "_b", F.pmod(h, F.col("n")).alias("_j"))
-    # Size estimates do not count an explode's copies, so the planner could take the
-    # draws for a small table and broadcast them; the join is pinned to a sort-merge.
-    picked = draws.hint("merge").join(indexed.select("_gid", "_j", "_v"), ["_gid", "_j"])
+    # The values are broadcast when a row count shows they are few, so the draws
+    # stream past them without a shuffle. Otherwise the join is pinned to a
+    # sort-merge: size estimates do not count an explode's copies, and the planner
+    # could take the draws for a small table and broadcast them.
+    values = indexed.select("_gid", "_j", "_v")
+    if numbered.count() <= broadcast_values:
+        picked = draws.join(F.broadcast(values), ["_gid", "_j"])
+    else:
+        picked = draws.hint("merge").join(values, ["_gid", "_j"])
     means = picked.groupBy("_gid", "_b").agg(F.avg("_v").alias("_m"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     ci = means.groupBy("_gid").agg(F.percentile("_m", [lo, hi]).alias("_q"))
