@@ -16,19 +16,48 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
+# Input bytes per initial shuffle partition. Shuffled rows are a pruned, partially
+# aggregated fraction of the input, and adaptive execution merges partitions down
+# to the advisory size, so one partition per GiB of input leaves room both ways.
+INPUT_BYTES_PER_PARTITION = 1024 ** 3
+
+
+def scale_conf(input_bytes: int, total_cores: int,
+               bytes_per_partition: int = INPUT_BYTES_PER_PARTITION) -> dict[str, str]:
+    """Shuffle settings for an input of ``input_bytes`` on ``total_cores`` task slots.
+
+    Shuffles start with one partition per ``bytes_per_partition`` of input (at least
+    two per core), and adaptive execution merges small ones after each stage, so a
+    partition stays within executor memory at any input size; 100 TB starts at about
+    100,000 partitions. Joins that grow their input (pairings, resampling) are split
+    further by the skew-join settings and by ``group_pair_join``.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // bytes_per_partition))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
 
 
 def build_session(app_name: str = "shelfrank", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings these jobs are tuned for."""
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None,
+                  total_cores: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings these jobs are tuned for.
+
+    With ``input_bytes`` and ``total_cores`` the shuffle partitions are sized for the
+    input (``scale_conf``); ``conf`` overrides everything.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = scale_conf(input_bytes, total_cores) if input_bytes and total_cores else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -66,3 +66,4 @@ def test_category_distance_unchanged_by_splitting(spark):
     assert got[("A01", "B01")] == (2 + 1, 2 / 3 + 1 / 2)
     assert got[("A01", "B05")] == (0, 0.0)
     assert ("A01", "B03") not in got and ("B04", "B04") not in got
+
