@@ -291,7 +291,7 @@ scored AS (
 bm25 AS (
   SELECT qid, doc_id,
          CAST(row_number() OVER (PARTITION BY qid ORDER BY round(score, 9) DESC, doc_id) AS INTEGER)
-           AS rank, score
+           AS rank, round(score, 9) AS score
   FROM scored QUALIFY rank <= 100)
 """
 
