@@ -156,7 +156,10 @@ def title_candidates(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
               .join(leaf, "asin", "left"))
     relation = F.when(F.col("leaf").isNotNull() & (F.col("leaf") == F.col("topic_leaf")),
                       F.lit("S")).otherwise(F.lit("C"))
-    return scored.select("topic", "asin", relation.alias("relation"), "score")
+    # Scores are kept at the precision they are ranked by, so equal scores summed in
+    # another order tie exactly and the lists come out the same on every run.
+    return scored.select("topic", "asin", relation.alias("relation"),
+                         F.round("score", rt.SCORE_DECIMALS).alias("score"))
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str, run_id: str = "bm25-title",
