@@ -190,12 +190,14 @@ def best_reformulation(run: DataFrame, qrels: DataFrame) -> DataFrame:
     """Per (run_id, qid), the reformulation (``iter``) with the best task-completion nDCG.
 
     Each (run_id, qid, iter) is scored on its own rows; ties go to the smallest iter.
+    Values are compared at 12 decimals, so equal values summed in another order tie.
     """
     judgments = best_judgments(qrels)
     keys = ["run_id", "qid", "iter"]
     hits = judged_hits(run, judgments, keys)
     values = task_completion_ndcg(hits, judgments, list_keys=keys)
-    w = Window.partitionBy("run_id", "qid").orderBy(F.col("value").desc(), F.col("iter"))
+    w = Window.partitionBy("run_id", "qid").orderBy(F.round(F.col("value"), 12).desc(),
+                                                    F.col("iter"))
     return (values.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
             .select("run_id", "qid", F.col("iter").alias("reformulated"), "value"))
 

@@ -110,8 +110,9 @@ def average_ndcg(relation_scores: DataFrame, lists: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("list_type") == "C", F.col("value"))).alias("complement"),
         F.avg(F.when(F.col("list_type") == "S", F.col("value"))).alias("substitute"),
         F.avg("value").alias("average"))
-    # One row per run: a bounded table, so the single-task window is cheap.
-    w = Window.orderBy(F.col("average").desc())
+    # One row per run: a bounded table, so the single-task window is cheap. Systems
+    # are ordered at 12 decimals, so equal means summed in another order still tie.
+    w = Window.orderBy(F.round(F.col("average"), 12).desc())
     return per_run.withColumn("position", F.rank().over(w).cast("int")).select(
         "run_id", F.col("complement").cast("double"), F.col("substitute").cast("double"),
         F.col("average").cast("double"), "position")

@@ -273,7 +273,7 @@ RELATION_NDCG_SQL = LISTS_SQL + "SELECT * FROM relation"
 AVERAGE_NDCG_SQL = LISTS_SQL + """
 SELECT run_id, avg(value) FILTER (WHERE right(qid, 1) = 'C') AS complement,
        avg(value) FILTER (WHERE right(qid, 1) = 'S') AS substitute, avg(value) AS average,
-       CAST(rank() OVER (ORDER BY avg(value) DESC) AS INTEGER) AS position
+       CAST(rank() OVER (ORDER BY round(avg(value), 12) DESC) AS INTEGER) AS position
 FROM relation GROUP BY run_id
 """
 POOL_NDCG_SQL = LISTS_SQL + "SELECT * FROM pool"

@@ -411,7 +411,7 @@ BEST_REFORMULATION_SQL = "WITH x AS (SELECT 1)" + _measures_sql(
     "run_rows", "run_id, qid, iter") + """
 SELECT run_id, qid, iter AS reformulated, CAST(value AS DOUBLE) AS value FROM long
 WHERE measure = 'tc_ndcg_10'
-QUALIFY row_number() OVER (PARTITION BY run_id, qid ORDER BY value DESC, iter) = 1
+QUALIFY row_number() OVER (PARTITION BY run_id, qid ORDER BY round(value, 12) DESC, iter) = 1
 """
 
 _BASELINE_RUN = TOPICS_SQL + INDEX_SQL + BM25_SQL + """,
