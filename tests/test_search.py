@@ -1,6 +1,5 @@
 import pytest
 
-from shelfrank.operators import evaluation as ev
 from shelfrank.operators import retrieval as rt
 from shelfrank.plans import search as ps
 from tests.oracle import assert_same_rows
