@@ -63,15 +63,20 @@ def training_data_build(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes under ``out_dir``: ``items`` (Parquet), ``queries.tsv.gz`` (qno, ref_asin;
     sorted), ``qrels.tsv.gz`` (qno, iter, tgt_asin, rel; C topics then S topics by
-    numeric id), ``label_counts`` (Parquet) and ``example_count`` (rows of the
-    examples table, repeats counted). Outputs are replaced on rerun.
+    numeric id), ``usable_examples`` and ``label_counts`` (Parquet) and
+    ``example_count`` (rows of the examples table, repeats counted). Outputs are
+    replaced on rerun.
     """
     out_dir = out_dir or job_dir(spark, "training_data_build")
     t = Tables(spark, data_dir)
     examples = t.query_examples
     example_count = examples.agg(F.count(F.lit(1)).cast("bigint").alias("n_examples"))
     sinks.write_parquet(example_count, f"{out_dir}/example_count")
-    usable, items = _items(t, min_c, min_s)
+    # The usable examples come from the whole corpus curation; they are stored once
+    # and every later step reads them back.
+    sinks.write_parquet(_usable(t), f"{out_dir}/usable_examples")
+    usable = spark.read.parquet(f"{out_dir}/usable_examples")
+    items = tr.training_items(tr.relationship_counts(usable), min_c, min_s)
     sinks.write_parquet(tr.query_label_counts(usable), f"{out_dir}/label_counts")
     sinks.write_parquet(items, f"{out_dir}/items")
     items = spark.read.parquet(f"{out_dir}/items")
