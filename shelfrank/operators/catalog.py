@@ -149,15 +149,18 @@ def check_constraints(meta: DataFrame, examples: DataFrame, judgments: DataFrame
     ``asin_multi_category`` (ids under several files), ``esci_label_domain`` and
     ``code_domain``. Strict mode raises when any count is above zero.
     """
-    record_rules = meta.agg(
-        F.count_if(F.col("parent_asin").isNull()).alias("asin_null"),
-        F.count_if(F.col("title").isNull()).alias("title_null"))
-    per_asin = (meta.where(F.col("parent_asin").isNotNull())
-                .groupBy("parent_asin")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.count_distinct("source_file").alias("n_files"))
-                .agg(F.count_if(F.col("n") > 1).alias("asin_repeated"),
-                     F.count_if(F.col("n_files") > 1).alias("asin_multi_category")))
+    # One scan of the metadata serves all four record rules; records without an id form
+    # one group, which partial aggregation combines before the shuffle.
+    has_id = F.col("parent_asin").isNotNull()
+    record_rules = (meta.groupBy("parent_asin")
+                    .agg(F.count(F.lit(1)).alias("n"),
+                         F.count_distinct("source_file").alias("n_files"),
+                         F.count_if(F.col("title").isNull()).alias("n_untitled"))
+                    .agg(F.sum(F.when(~has_id, F.col("n"))).alias("asin_null"),
+                         F.sum("n_untitled").alias("title_null"),
+                         F.count_if(has_id & (F.col("n") > 1)).alias("asin_repeated"),
+                         F.count_if(has_id & (F.col("n_files") > 1))
+                         .alias("asin_multi_category")))
     label_rule = examples.agg(F.count_if(~F.coalesce(
         F.col("esci_label").isin(*ESCI_LABELS), F.lit(False))).alias("esci_label_domain"))
     code_rule = judgments.agg(F.count_if(~F.coalesce(
@@ -168,7 +171,7 @@ def check_constraints(meta: DataFrame, examples: DataFrame, judgments: DataFrame
             "rule", F.coalesce(F.col("n_violations"), F.lit(0)).cast("bigint")
             .alias("n_violations"))
 
-    report = (long(record_rules).unionByName(long(per_asin)).unionByName(long(label_rule))
+    report = (long(record_rules).unionByName(long(label_rule))
               .unionByName(long(code_rule)))
     if strict:
         broken = [r["rule"] for r in report.where(F.col("n_violations") > 0).collect()]
