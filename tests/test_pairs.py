@@ -67,3 +67,22 @@ def test_category_distance_unchanged_by_splitting(spark):
     assert got[("A01", "B05")] == (0, 0.0)
     assert ("A01", "B03") not in got and ("B04", "B04") not in got
 
+
+
+def test_stream_pair_deltas_unchanged_by_splitting(spark):
+    from shelfrank.streaming.corating import pair_deltas
+    # Made-up counts: user u1 is large in both the batch and the earlier counts.
+    batch = spark.createDataFrame(
+        [("u1", p, 1) for p in range(1, 8)] + [("u2", 3, 2), ("u3", 9, 1)],
+        "user_id string, prod_id bigint, b bigint")
+    earlier = spark.createDataFrame(
+        [("u1", p, 2) for p in range(5, 12)] + [("u2", 4, 1), ("u4", 1, 3)],
+        "user_id string, prod_id bigint, old bigint")
+    plain = _rows(pair_deltas(batch, earlier, block_rows=1_000_000))
+    split = _rows(pair_deltas(batch, earlier, block_rows=2))
+    assert plain == split
+    deltas = {(p1, p2): d for p1, p2, d in plain}
+    # u1 after the batch: products 1-4 -> 1, 5-7 -> 3, 8-11 -> 2; before: 5-11 -> 2.
+    assert deltas[(1, 2)] == 1 * 1
+    assert deltas[(5, 6)] == 3 * 3 - 2 * 2
+    assert deltas[(3, 4)] == 1 * 1 + 2 * 1
