@@ -86,3 +86,17 @@ def test_stream_pair_deltas_unchanged_by_splitting(spark):
     assert deltas[(1, 2)] == 1 * 1
     assert deltas[(5, 6)] == 3 * 3 - 2 * 2
     assert deltas[(3, 4)] == 1 * 1 + 2 * 1
+
+
+def test_mine_relationships_unchanged_by_splitting(spark):
+    from shelfrank.operators.training import mine_relationships
+    # Made-up labelled examples: query q1 is large, with repeated rows and several
+    # exact matches; q2 is small.
+    rows = ([("q1", f"P{i}", "E" if i % 3 == 0 else "SCI"[i % 3]) for i in range(12)]
+            + [("q1", "P0", "E"), ("q2", "X", "E"), ("q2", "Y", "C"), ("q2", "X", "I")])
+    usable = spark.createDataFrame(rows, "query_id string, product_id string, esci_label string")
+    plain = _rows(mine_relationships(usable, block_rows=1_000_000))
+    split = _rows(mine_relationships(usable, block_rows=2))
+    assert plain == split
+    assert ("X", "Y", "C") in plain and ("X", "X", "I") not in plain
+    assert plain.count(("P3", "P0", "S")) == 2
