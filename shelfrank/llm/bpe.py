@@ -19,6 +19,8 @@ import codecs
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate, chain, islice
 from operator import getitem
 
@@ -39,8 +41,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 STRETCH = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NO_RANK = 1 << 62
 PORTION = 256              # bytes read before settled tokens are emitted
-MAX_STATES = 300_000       # kept at a time; afterwards the transducer starts afresh
-MAX_STRETCHES = 400_000    # encoded stretches kept, and as many older ones
+MAX_STATES = 200_000       # kept at a time; afterwards the transducer starts afresh
+MAX_STRETCHES = 250_000    # encoded stretches kept, and as many older ones
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -170,6 +172,17 @@ class Encoder(dict):
         return list(chain.from_iterable(map(self.__getitem__, STRETCH.findall(text or ""))))
 
 
+@dataclass(eq=False)
+class Vocabulary:
+    ranks: dict[bytes, int]
+
+
+@lru_cache(1)
+def worker_encoder(vocabulary: Vocabulary) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that what it has learned stays in use."""
+    return Encoder(vocabulary.ranks)
+
+
 def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], portion: int = 4096) -> Iterator[str]:
     """Text of a stream of token ids, portion by portion; invalid bytes become U+FFFD."""
     decoder, held = codecs.getincrementaldecoder("utf-8")("replace"), []
@@ -187,10 +200,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
 
     With ``decode``, ``decoded`` has the text that the ids stand for, for a round trip.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)      # one vocabulary
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     def start():
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         tokens = encoder.transducer.tokens
 
         def encode(texts: pa.Array) -> list[pa.Array]:

@@ -35,7 +35,7 @@ TERMS = 2048           # hashed character-class trigrams; one more term counts r
 DIMENSIONS = 48        # of the latent space
 NEIGHBOURS = 15
 PER_CLASS = 2048       # labelled documents used per label, at most
-BLOCK = 1024           # documents per matrix product
+BLOCK = 512            # documents per matrix product
 
 _CLASSES = bytes(
     ord("a") if chr(c).islower() or c > 127 else

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+ROWS = 1000      # computed at a time, which bounds what is held beside the texts
 
 def map_texts(docs: DataFrame, keep: list[str], text_col: str, added: str,
               start: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
@@ -24,8 +25,10 @@ def map_texts(docs: DataFrame, keep: list[str], text_col: str, added: str,
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_texts = start()
         for batch in batches:
-            columns = [batch.column(read.index(name)) for name in keep]
-            yield pa.RecordBatch.from_arrays([*columns, *of_texts(batch.column(read.index(text_col)))], names)
+            for first in range(0, len(batch), ROWS):
+                part = batch.slice(first, ROWS)
+                columns = [part.column(read.index(name)) for name in keep]
+                yield pa.RecordBatch.from_arrays([*columns, *of_texts(part.column(read.index(text_col)))], names)
 
     return docs.select(*read).mapInArrow(compute, schema)
 
