@@ -41,8 +41,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 STRETCH = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NO_RANK = 1 << 62
 PORTION = 256              # bytes read before settled tokens are emitted
-MAX_STATES = 200_000       # kept at a time; afterwards the transducer starts afresh
-MAX_STRETCHES = 250_000    # encoded stretches kept, and as many older ones
+MAX_STATES = 300_000       # kept at a time; afterwards the transducer starts afresh
+MAX_STRETCHES = 300_000    # encoded stretches kept, and as many older ones
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
