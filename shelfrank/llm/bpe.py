@@ -41,7 +41,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 STRETCH = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NO_RANK = 1 << 62
 PORTION = 256              # bytes read before settled tokens are emitted
-MAX_STATES = 300_000       # kept at a time; afterwards the transducer starts afresh
+MAX_STATES = 250_000       # kept at a time; afterwards the transducer starts afresh
 MAX_STRETCHES = 300_000    # encoded stretches kept, and as many older ones
 
 
@@ -79,10 +79,11 @@ class Transducer:
         self.begun = {token[:n] for token in ranks for n in range(1, len(token))}
         self.max_states = max_states
         self._neighbours: dict[tuple[int | None, int], bool] = {}
+        self._follow = self._advance       # one object for all states
         self._restart()
 
     def _restart(self) -> None:
-        self.start = State(((b"", None),), None, 0, self._advance)
+        self.start = State(((b"", None),), None, 0, self._follow)
         self.states = {self.start.live: self.start}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -119,7 +120,7 @@ class Transducer:
         if key not in self.states:
             if len(self.states) >= self.max_states:
                 self._restart()
-            self.states[key] = State(key, reached, len(self.tokens[reached]), self._advance)
+            self.states[key] = State(key, reached, len(self.tokens[reached]), self._follow)
         return self.states[key]
 
     def encode(self, piece: bytes) -> list[int]:

@@ -102,16 +102,16 @@ def fit_neighbours(counts: np.ndarray, labels: np.ndarray,
     """
     width = TERMS + 1
     if not len(labels):
-        return NeighbourModel(np.ones(width), np.zeros((width, 1)), np.zeros((0, 1)),
+        return NeighbourModel(np.ones(width, np.float32), np.zeros((width, 1)), np.zeros((0, 1)),
                               labels, labels, 0.5)
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
+    idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
     rows = _unit(np.log1p(counts) * idf)
     values, axes = np.linalg.eigh((rows.T @ rows).astype(np.float64))
     projection = axes[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32)
     sampled = np.bincount(labels.astype(int), minlength=2)
     weights = np.array([class_counts.get(c, 0) / max(sampled[c], 1) for c in (0, 1)])
     prior = class_counts.get(1, 0) / max(sum(class_counts.values()), 1)
-    model = NeighbourModel(idf.astype(np.float32), projection, np.zeros((0, DIMENSIONS)),
+    model = NeighbourModel(idf, projection, np.zeros((0, DIMENSIONS)),
                            labels.astype(np.float32), weights[labels.astype(int)], prior)
     model.vectors = model.embed(counts)
     return model
