@@ -5,27 +5,24 @@ From it: a wide per-query table, the metric names, the NDCG / Kappa / ILS select
 NDCG by the reference product's category, and per-group means with bootstrap
 intervals.
 
-The intervals come from a seeded percentile bootstrap computed with joins and
+The intervals come from a seeded percentile bootstrap computed with
 aggregations (see ``bootstrap_summary``), so they are reproducible and no group is
 ever collected into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbering import dense_number
 from shelfrank.functions.text import drop_last_char
 
 PIVOT_METRICS = ["PoolNDCG_10", "agreement", "nDCG_10", "diversity"]
 NDCG_METRICS = ("PoolNDCG_10", "nDCG_10")
-BOOTSTRAP_SAMPLES = 1000
+BOOTSTRAP_SAMPLES = 4000
 BOOTSTRAP_SEED = 20250
-BOOTSTRAP_DRAW_BUDGET = 400_000
-BOOTSTRAP_MAX_SAMPLES = 50_000
-# Value tables up to this many rows are broadcast to the resampling join.
-BROADCAST_VALUES = 1_000_000
 JUDGMENT_CODES = ["C0", "C1", "C2", "S0", "S1", "S2", "NR", "UA"]
 
 
@@ -69,53 +66,36 @@ def ndcg_by_category(selected: DataFrame, topics: DataFrame, products: DataFrame
                     F.col("value").alias("NDCG")))
 
 
+def poisson_weight(draw: Column) -> Column:
+    """Value of a Poisson(1) variable for a uniform draw from 0 to 1."""
+    limits = [sum(math.exp(-1) / math.factorial(i) for i in range(k + 1)) for k in range(16)]
+    return sum((F.when(draw > limit, 1).otherwise(0) for limit in limits), F.lit(0))
+
+
 def bootstrap_summary(values: DataFrame, by: list[str], value_col: str = "value",
                       id_col: str = "line_id", samples: int = BOOTSTRAP_SAMPLES,
-                      seed: int = BOOTSTRAP_SEED, level: float = 0.95,
-                      draw_budget: int = BOOTSTRAP_DRAW_BUDGET,
-                      max_samples: int = BOOTSTRAP_MAX_SAMPLES,
-                      broadcast_values: int = BROADCAST_VALUES) -> DataFrame:
+                      seed: int = BOOTSTRAP_SEED, level: float = 0.95) -> DataFrame:
     """Per group: n, mean and a percentile bootstrap interval of the mean.
 
-    Each resample draws n values of the group with replacement. A group gets at
-    least ``samples`` resamples, and small groups get more (up to ``max_samples``)
-    so that each group gets about ``draw_budget`` draws: small samples have the most
-    skewed resampling distributions, and their resamples are the cheapest. Values are numbered
-    0..n-1 inside their group from one global dense numbering (no group is gathered
-    into a task); value j of resample b is the one at index ``hash(seed, group, b, j)
-    mod n``, found by an equi-join. Resample means are exact averages.
+    Every group gets ``samples`` resamples. In each, a value counts as often as a Poisson(1)
+    variable says, drawn from a hash of the seed, the value's id and the resample, and the
+    resample's mean is the group's mean plus the weighted sum of deviations over n. The sums
+    are combined before the shuffle, so only groups times resamples rows move.
     """
     v = values.where(F.col(value_col).isNotNull()).select(
-        *by, F.col(value_col).alias("_v"), F.col(id_col).alias("_id"),
+        *by, F.col(value_col).cast("double").alias("_v"), F.col(id_col).alias("_id"),
         F.to_json(F.struct(*[F.col(c) for c in by])).alias("_g"))
-    numbered = dense_number(v, ["_g", "_id"], "_pos")
-    # A group's first global position is unique, so it serves as a numeric group id.
-    groups = numbered.groupBy("_g", *by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("_v").alias("mean"),
-        F.min("_pos").alias("_gid"))
-    indexed = numbered.join(groups.select("_g", "_gid", "n"), "_g").select(
-        "_gid", (F.col("_pos") - F.col("_gid")).alias("_j"), "_v", "n")
-    resamples = F.least(F.lit(max_samples), F.greatest(
-        F.lit(samples), F.ceil(F.lit(draw_budget) / F.col("n")).cast("int")))
-    draws = indexed.select("_gid", "_j", "n",
-                           F.explode(F.sequence(F.lit(1), resamples)).alias("_b"))
-    h = F.xxhash64(F.lit(seed), F.col("_gid"), F.col("_b"), F.col("_j"))
-    draws = draws.select("_gid", "_b", F.pmod(h, F.col("n")).alias("_j"))
-    # The values are broadcast when a row count shows they are few, so the draws
-    # stream past them without a shuffle. Otherwise the join is pinned to a
-    # sort-merge: size estimates do not count an explode's copies, and the planner
-    # could take the draws for a small table and broadcast them.
-    values = indexed.select("_gid", "_j", "_v")
-    if numbered.count() <= broadcast_values:
-        picked = draws.join(F.broadcast(values), ["_gid", "_j"])
-    else:
-        picked = draws.hint("merge").join(values, ["_gid", "_j"])
-    means = picked.groupBy("_gid", "_b").agg(F.avg("_v").alias("_m"))
+    groups = v.groupBy("_g", *by).agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("_v").alias("mean"))
+    drawn = v.select("_g", "_v", "_id", F.explode(F.sequence(F.lit(1), F.lit(samples))).alias("_b"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_id", "_b"), 11) / float(1 << 53)
+    sums = (drawn.select("_g", "_b", "_v", poisson_weight(draw).alias("_w")).groupBy("_g", "_b")
+            .agg(F.sum(F.col("_w") * F.col("_v")).alias("_wv"), F.sum("_w").alias("_w")))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    ci = means.groupBy("_gid").agg(F.percentile("_m", [lo, hi]).alias("_q"))
-    joined = groups.join(ci, "_gid", "left")
+    ci = (sums.join(groups.select("_g", "n", "mean"), "_g")
+          .withColumn("_m", F.col("mean") + (F.col("_wv") - F.col("mean") * F.col("_w")) / F.col("n"))
+          .groupBy("_g").agg(F.percentile("_m", [lo, hi]).alias("_q")))
     single = F.col("n") == 1
-    return joined.select(
+    return groups.join(ci, "_g", "left").select(
         *by, "n", F.col("mean").cast("double"),
         F.when(single, F.col("mean")).otherwise(F.col("_q")[0]).cast("double").alias("ci_low"),
         F.when(single, F.col("mean")).otherwise(F.col("_q")[1]).cast("double").alias("ci_high"))

@@ -36,11 +36,12 @@ def chat_messages(query: Column, system_prompt: str = SYSTEM_PROMPT) -> Column:
 
 
 def extract_expansion(reply: Column) -> Column:
-    return F.regexp_extract(reply, EXPANSION_PATTERN, 1)
+    """What follows the first marker on its line, without outer white space."""
+    return F.regexp_replace(F.regexp_extract(reply, EXPANSION_PATTERN, 1), r"\s+$", "")
 
 
 def generate_replies(topics: DataFrame, generator_factory: Callable[[], Callable[[list], str]],
-                     system_prompt: str = SYSTEM_PROMPT, batch_rows: int = 64) -> DataFrame:
+                     system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
     """(qid, reply): one generated reply per topic.
 
     ``generator_factory()`` runs once per task and returns ``generate(messages) -> str``

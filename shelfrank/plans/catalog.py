@@ -31,10 +31,10 @@ def read_product_meta(spark: SparkSession, data_dir: str, categories=None) -> Da
 
 def validated_meta_records(spark: SparkSession, data_dir: str, strict: bool = False,
                            out_dir: str | None = None) -> DataFrame:
-    """Valid metadata records; rejects are written when ``out_dir`` is given."""
+    """Valid metadata records; rejects are written to ``<out_dir>/rejects``."""
+    out_dir = out_dir or job_dir(spark, "validated_meta_records")
     valid, rejects = cat.validated_meta_records(Tables(spark, data_dir).product_meta, strict)
-    if out_dir:
-        sinks.write_parquet(rejects, f"{out_dir}/rejects")
+    sinks.write_parquet(rejects, f"{out_dir}/rejects")
     return valid
 
 
@@ -47,8 +47,12 @@ def check_constraints(spark: SparkSession, data_dir: str, strict: bool = False)
     return cat.check_constraints(t.product_meta, t.query_examples, t.rec_judgments, strict)
 
 
-def assign_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products_of(Tables(spark, data_dir))
+def assign_product_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Numbered products, written to ``<out_dir>/catalog`` by category and read back."""
+    path = f"{out_dir or job_dir(spark, 'assign_product_ids')}/catalog"
+    products = products_of(Tables(spark, data_dir))
+    sinks.write_parquet(products, path, partition_by=["category"])
+    return spark.read.schema(products.schema).parquet(path).select(products.columns)
 
 
 def align_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +71,11 @@ def filter_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.filter_corpus(merged, cat.build_catalog(t.product_meta))
 
 
-def collect_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.collect_product_ids(Tables(spark, data_dir).product_meta)
+def collect_product_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct product ids, written to ``<out_dir>/product_ids`` in ASIN order and read back."""
+    path = f"{out_dir or job_dir(spark, 'collect_product_ids')}/product_ids"
+    sinks.write_parquet(cat.collect_product_ids(Tables(spark, data_dir).product_meta).orderBy("asin"), path)
+    return spark.read.parquet(path)
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,43 +205,20 @@ def reformulated_search_baseline(spark: SparkSession, data_dir: str,
     return _search_job(spark, t, searched, out_dir, "bm25-reformulated")
 
 
-def judgment_aspects(qrels: DataFrame) -> DataFrame:
-    """Default requirement aspects ``(qid, doc_id, aspect)`` from graded judgments.
-
-    A query needs one product at each relevant grade it was judged with: the aspect
-    of a relevant pair is ``grade_<rel>``.
-    """
-    best = ev.best_judgments(qrels).where(F.col("rel") >= 1)
-    return best.select("qid", "doc_id", F.concat(F.lit("grade_"), F.col("rel").cast("string"))
-                       .alias("aspect"))
-
-
-def product_coverage(spark: SparkSession, data_dir: str, k: int = 10,
-                     aspects: DataFrame | None = None) -> DataFrame:
-    """Share of each judged query's aspects that the run's top ``k`` covers."""
+def product_coverage(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Share of the requirements of each judged query's task that the run's top ``k`` meets."""
     t = Tables(spark, data_dir)
-    hits, _ = _judged(t)
-    return ev.product_coverage(hits, aspects if aspects is not None
-                               else judgment_aspects(t.search_judgments), k)
+    return ev.product_coverage(_judged(t)[0], t.search_aspects, k)
 
 
-def title_categories(docs: DataFrame) -> DataFrame:
-    """Default ``(doc_id, category)``: the lower-cased first word of the title.
+def category_diversity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Share of the categories of a query's relevant documents hit in the top ``k``.
 
-    Collection titles lead with the product line; use a real category table instead
-    when the collection has one.
+    Documents without a category count for none.
     """
-    first = F.get(analyze(F.col("title")), 0)
-    return docs.select("doc_id", first.alias("category")).where(F.col("category").isNotNull())
-
-
-def category_diversity(spark: SparkSession, data_dir: str, k: int = 10,
-                       doc_categories: DataFrame | None = None) -> DataFrame:
-    """Share of the categories of a query's relevant documents hit in the top ``k``."""
     t = Tables(spark, data_dir)
     hits, judgments = _judged(t)
-    cats = doc_categories if doc_categories is not None else title_categories(t.collection_docs)
-    return ev.category_diversity(hits, judgments, cats, k)
+    return ev.category_diversity(hits, judgments, t.collection_categories.where("category is not null"), k)
 
 
 def llm_expand_queries(spark: SparkSession, data_dir: str, generator_factory,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import catalog as cat
 from shelfrank.operators import training as tr
 from shelfrank.plans.catalog import corpus_of
-from shelfrank.session import job_dir
+from shelfrank.session import checkpoint_dir, job_dir
 from shelfrank.sources import sinks
 from shelfrank.sources.tables import Tables
 
@@ -47,13 +47,23 @@ def training_items(spark: SparkSession, data_dir: str, min_c: int = tr.MIN_COMPL
     return _items(Tables(spark, data_dir), min_c, min_s)[1]
 
 
-def training_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.training_queries(_items(Tables(spark, data_dir))[1])
+def training_queries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training topics, also written to ``<out_dir>/queries.tsv.gz`` as lines without a header."""
+    checkpoint_dir(spark)
+    queries = tr.training_queries(_items(Tables(spark, data_dir))[1]).checkpoint()
+    sinks.write_tsv_lines(queries, f"{out_dir or job_dir(spark, 'training_queries')}/queries.tsv.gz",
+                          ["qno", "ref_asin"], ["sort_key"])
+    return queries
 
 
-def training_qrels(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_qrels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training judgments, also written to ``<out_dir>/qrels.tsv.gz`` as lines without a header."""
+    checkpoint_dir(spark)
     usable, items = _items(Tables(spark, data_dir))
-    return tr.training_qrels(items, usable).select("qno", "iter", "tgt_asin", "rel")
+    qrels = tr.training_qrels(items, usable).checkpoint()
+    sinks.write_tsv_lines(qrels, f"{out_dir or job_dir(spark, 'training_qrels')}/qrels.tsv.gz",
+                          ["qno", "iter", "tgt_asin", "rel"], tr.TRAINING_QRELS_FILE_ORDER)
+    return qrels.select("qno", "iter", "tgt_asin", "rel")
 
 
 def training_data_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -18,8 +18,10 @@ TABLE_COLUMNS = {
                        "esci_label"],
     "item_ratings": ["user_id", "parent_asin", "rating", "timestamp", "source_file"],
     "collection_docs": ["doc_id", "title", "contents"],
+    "collection_categories": ["doc_id", "category"],
     "topic_lines": ["line_no", "line"],
     "search_judgments": ["qid", "iter", "doc_id", "rel"],
+    "search_aspects": ["qid", "doc_id", "aspect"],
     "rec_topics": ["qid", "query_asin", "description", "product_title"],
     "rec_judgments": ["qid", "iter", "asin", "code"],
     "run_rows": ["run_id", "qid", "iter", "doc_id", "rank", "score"],

@@ -94,9 +94,10 @@ class CoratingState:
     def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
-            # Nothing stored there yet.
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None        # nothing stored there yet
+            raise
 
     def _snapshot_path(self, upto: int) -> str:
         return f"{self.root}/snapshots/upto={upto}"

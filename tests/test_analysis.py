@@ -58,6 +58,5 @@ def test_bootstrap_is_reproducible_and_sane(spark):
     df = spark.createDataFrame(rows, "line_id long, grp string, value double")
     a = an.bootstrap_summary(df, ["grp"]).collect()[0]
     b = an.bootstrap_summary(df, ["grp"]).collect()[0]
-    shuffled = an.bootstrap_summary(df, ["grp"], broadcast_values=0).collect()[0]
-    assert a == b == shuffled
+    assert a == b
     assert a.ci_low < a.mean < a.ci_high

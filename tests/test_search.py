@@ -1,5 +1,6 @@
 import pytest
 
+from shelfrank.operators import evaluation as ev
 from shelfrank.operators import retrieval as rt
 from shelfrank.plans import search as ps
 from tests.oracle import assert_same_rows
@@ -29,6 +30,15 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
+def test_coverage_and_diversity_of_made_up_lists(spark):
+    hits = spark.createDataFrame([("r", "q", "a", 1), ("r", "q", "b", 2), ("r", "q", "c", 3)],
+                                 "run_id string, qid string, doc_id string, rank int")
+    aspects = spark.createDataFrame([("q", "a", "warm"), ("q", "a", "warm"), ("q", "c", "dry"), ("q", "z", "light")],
+                                    "qid string, doc_id string, aspect string")
+    values = [ev.product_coverage(hits, aspects, k).first().value for k in (2, 3)]
+    assert values == pytest.approx([1 / 3, 2 / 3])
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("frequent_df", [0, 3, 20, 100])
 def test_two_phase_search_is_exact(spark, request, which, frequent_df, tmp_out):
