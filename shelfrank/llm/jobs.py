@@ -93,7 +93,7 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents most like every fiftieth one, by BM25 over its rarest terms."""
+    """The documents most like every fiftieth one, by BM25 over all its words."""
     docs = documents(spark, data_dir)
     return search.similar_documents(docs, docs.where("doc_id % 50 = 0"))
 
