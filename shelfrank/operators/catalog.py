@@ -180,22 +180,29 @@ def check_constraints(meta: DataFrame, examples: DataFrame, judgments: DataFrame
     return report
 
 
-def align_catalogs(labeled: DataFrame, market: DataFrame, labeled_locale: str = "us",
-                   market_locale: str = "US") -> DataFrame:
-    """Both source catalogs on the corpus columns, US rows only, tagged by source.
+def source_catalogs(labeled: DataFrame, market: DataFrame) -> DataFrame:
+    """Both source catalogs on the corpus columns, tagged by source, with their locale.
 
     Columns are mapped by name; the market catalog has no bullet points.
     """
-    lab = labeled.where(F.col("product_locale") == labeled_locale).select(
+    lab = labeled.select(
         F.lit("labeled").alias("source"), F.col("product_id").alias("id"),
         F.col("product_title").alias("title"), F.col("product_description").alias("desc"),
-        F.col("product_brand").alias("brand"), "product_bullet_point")
-    mkt = market.where(F.col("locale") == market_locale).select(
+        F.col("product_brand").alias("brand"), "product_bullet_point",
+        F.col("product_locale").alias("locale"))
+    mkt = market.select(
         F.lit("market").alias("source"), "id", "title", "desc", "brand",
-        F.lit(None).cast("string").alias("product_bullet_point"))
+        F.lit(None).cast("string").alias("product_bullet_point"), "locale")
     return lab.unionByName(mkt)
 
 
+def align_catalogs(labeled: DataFrame, market: DataFrame, labeled_locale: str = "us",
+                   market_locale: str = "US") -> DataFrame:
+    """The US rows of both source catalogs on the corpus columns."""
+    return source_catalogs(labeled.where(F.col("product_locale") == labeled_locale),
+                           market.where(F.col("locale") == market_locale)).drop("locale")
+
+
 def merge_catalogs(aligned: DataFrame) -> DataFrame:
     """All labelled rows plus the market rows whose id the labelled set lacks."""
     rows = aligned.where(F.col("id").isNotNull())
@@ -205,24 +212,26 @@ def merge_catalogs(aligned: DataFrame) -> DataFrame:
     return labeled.unionByName(extra.select(*labeled.columns))
 
 
-def eligible_catalog_ids(catalog: DataFrame, categories=CORPUS_CATEGORIES,
-                         desc_over: int = CORPUS_DESC_OVER) -> DataFrame:
-    return (catalog.where(F.col("category").isin(*categories)
-                          & (F.col("desc_len") > desc_over))
-            .select("asin"))
+def described_product_ids(meta: DataFrame, categories=CORPUS_CATEGORIES,
+                          desc_over: int = CORPUS_DESC_OVER) -> DataFrame:
+    """Ids of metadata records in the categories with a long first description (may repeat)."""
+    files = [meta_file_of_category(c) for c in categories]
+    return (meta.where(F.col("source_file").isin(files)
+                       & (F.char_length(F.try_element_at("description", F.lit(1))) > desc_over))
+            .select(F.col("parent_asin").alias("asin")))
 
 
-def filter_corpus(merged: DataFrame, catalog: DataFrame, categories=CORPUS_CATEGORIES,
+def filter_corpus(merged: DataFrame, meta: DataFrame, categories=CORPUS_CATEGORIES,
                   desc_over: int = CORPUS_DESC_OVER) -> DataFrame:
-    """Merged rows whose id has a catalog row in a target category with a long description."""
-    eligible = eligible_catalog_ids(catalog, categories, desc_over)
+    """Merged rows whose id has a metadata record in a target category with a long description."""
+    eligible = described_product_ids(meta, categories, desc_over)
     return merged.join(eligible, merged["id"] == eligible["asin"], "left_semi")
 
 
 def corpus_rows(meta: DataFrame, labeled: DataFrame, market: DataFrame) -> DataFrame:
     """The published corpus: filtered merged rows without the source column."""
     merged = merge_catalogs(align_catalogs(labeled, market))
-    return filter_corpus(merged, build_catalog(meta)).select(*CORPUS_COLUMNS)
+    return filter_corpus(merged, meta).select(*CORPUS_COLUMNS)
 
 
 def valid_product_ids(corpus: DataFrame) -> DataFrame:
@@ -258,7 +267,8 @@ def latest_corpus_records(meta: DataFrame, corpus: DataFrame,
 
 def latest_product_records(meta: DataFrame, corpus: DataFrame) -> DataFrame:
     """Summary of each corpus product's latest record."""
-    latest = latest_corpus_records(meta, corpus)
+    latest = latest_corpus_records(
+        meta.select("parent_asin", "line_seq", "title", "source_file", "features"), corpus)
     return latest.select("parent_asin", "line_seq", "title",
                          category_of_meta_file(F.col("source_file")).alias("category"),
                          F.size(F.coalesce("features", F.array().cast("array<string>")))

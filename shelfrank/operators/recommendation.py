@@ -197,9 +197,10 @@ def pool_runs(lists: DataFrame, depth: int = 100) -> DataFrame:
 
 
 def _rank_order_broken(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Lists whose ranks are not exactly 1..n or whose score rises with rank."""
+    """Lists whose ranks are not exactly 1..n or whose score rises with rank, missing scores aside."""
     w = Window.partitionBy(*keys).orderBy("rank", F.col("score").desc_nulls_last())
-    prev = rows.withColumn("_prev", F.lag("score").over(w))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    prev = rows.withColumn("_prev", F.last("score", ignorenulls=True).over(before))
     per = prev.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("rank").alias("lo"), F.max("rank").alias("hi"),
         F.count_distinct("rank").alias("nd"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import catalog as cat
 from shelfrank.session import job_dir
-from shelfrank.sources import sinks
+from shelfrank.sources import files, sinks
 from shelfrank.sources.tables import Tables
 
 
@@ -55,6 +55,19 @@ def assign_product_ids(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema(products.schema).parquet(path).select(products.columns)
 
 
+def read_source_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both source catalogs, all locales, exported to their exchange formats and read from there.
+
+    The labelled catalog is exchanged as Parquet, the market catalog as compressed CSV.
+    """
+    t, out_dir = Tables(spark, data_dir), out_dir or job_dir(spark, "read_source_catalogs")
+    sinks.write_parquet(t.labeled_catalog, f"{out_dir}/labeled")
+    sinks.write_csv(t.market_catalog.select("id", "title", "desc", "brand", "locale"),
+                    f"{out_dir}/market", compression="gzip")
+    return cat.source_catalogs(spark.read.schema(t.labeled_catalog.schema).parquet(f"{out_dir}/labeled"),
+                               files.read_market_catalog(spark, f"{out_dir}/market"))
+
+
 def align_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return cat.align_catalogs(t.labeled_catalog, t.market_catalog)
@@ -68,7 +81,7 @@ def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     merged = cat.merge_catalogs(cat.align_catalogs(t.labeled_catalog, t.market_catalog))
-    return cat.filter_corpus(merged, cat.build_catalog(t.product_meta))
+    return cat.filter_corpus(merged, t.product_meta)
 
 
 def collect_product_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,6 +172,13 @@ merged AS (
     AND NOT EXISTS (SELECT 1 FROM aligned l WHERE l.source = 'labeled' AND l.id = m.id))
 """
 
+READ_SOURCE_CATALOGS_SQL = """
+SELECT 'labeled' AS source, product_id AS id, product_title AS title, product_description AS "desc",
+       product_brand AS brand, product_bullet_point, product_locale AS locale
+FROM labeled_catalog
+UNION ALL
+SELECT 'market', id, title, "desc", brand, NULL, locale FROM market_catalog
+"""
 ALIGN_CATALOGS_SQL = ALIGNED_SQL + "SELECT * FROM aligned"
 MERGE_CATALOGS_SQL = ALIGNED_SQL + "SELECT * FROM merged"
 

@@ -311,7 +311,7 @@ both_lists AS (SELECT run_id, qid, rank, score FROM tagged
 order_stats AS (
   SELECT run_id, qid, count(*) AS n, min(rank) AS lo, max(rank) AS hi,
          count(DISTINCT rank) AS nd, count_if(score > prev) AS rises
-  FROM (SELECT *, lag(score) OVER (PARTITION BY run_id, qid ORDER BY rank, score DESC NULLS LAST)
+  FROM (SELECT *, lag(score IGNORE NULLS) OVER (PARTITION BY run_id, qid ORDER BY rank, score DESC NULLS LAST)
                     AS prev FROM both_lists)
   GROUP BY ALL),
 rules AS (

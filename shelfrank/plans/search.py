@@ -18,13 +18,46 @@ from shelfrank.operators import evaluation as ev
 from shelfrank.operators import reformulation as rf
 from shelfrank.operators import retrieval as rt
 from shelfrank.session import job_dir
-from shelfrank.sources import sinks
+from shelfrank.sources import files, sinks
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.text_files import search_topics as parse_topics
 
 BASELINE_RUN_ID = "bm25"
 
 
+def read_qrels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judgments of both tasks, exported as judgment files and parsed from there.
+
+    The files separate fields by white space, so judgments with an empty field or white space
+    in one go to ``<out_dir>/rejects`` instead.
+    """
+    t, out_dir = Tables(spark, data_dir), out_dir or job_dir(spark, "read_qrels")
+    rejects = []
+    for task, rows, fields in [("search", t.search_judgments, ["qid", "iter", "doc_id", "rel"]),
+                               ("recommendation", t.rec_judgments, ["qid", "iter", "asin", "code"])]:
+        rows = rows.select(*[F.col(f).cast("string").alias(f) for f in fields])
+        fits = F.forall(F.array(*fields), lambda f: F.coalesce(f.rlike(r"^[^ \t-\r]+\z"), F.lit(False)))
+        sinks.write_tsv_lines(rows.where(fits), f"{out_dir}/{task}", fields)
+        rejects.append(rows.where(~fits).toDF("qid", "iter", "doc_id", "label").withColumn("task", F.lit(task)))
+    sinks.write_parquet(rejects[0].unionByName(rejects[1]), f"{out_dir}/rejects")
+    graded = files.read_qrels(spark, f"{out_dir}/search")
+    coded = files.read_qrels(spark, f"{out_dir}/recommendation", coded=True)
+    return (graded.select(F.lit("search").alias("task"), "qid", "doc_id", "rel", F.lit(None).cast("string").alias("code"))
+            .unionByName(coded.select(F.lit("recommendation").alias("task"), "qid", F.col("asin").alias("doc_id"),
+                                      F.lit(None).cast("int").alias("rel"), "code")))
+
+
+READ_QRELS_SQL = """
+SELECT 'search' AS task, qid, doc_id, rel::INT AS rel, NULL::VARCHAR AS code FROM search_judgments
+WHERE qid <> '' AND doc_id <> '' AND iter::VARCHAR <> ''
+  AND NOT regexp_matches(concat(qid, doc_id, iter), '[ \\t-\\r]')
+UNION ALL
+SELECT 'recommendation', qid, asin, NULL, code FROM rec_judgments
+WHERE qid <> '' AND asin <> '' AND code <> '' AND iter::VARCHAR <> ''
+  AND NOT regexp_matches(concat(qid, asin, code, iter), '[ \\t-\\r]')
+"""
+
+
 def _topics(t: Tables) -> DataFrame:
     return parse_topics(t.topic_lines)[0]
 

@@ -55,9 +55,14 @@ def read_rating_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_market_catalog(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The second catalog's CSV as the ``market_catalog`` table."""
+    """The second catalog's CSV as the ``market_catalog`` table.
+
+    An empty field is NULL and a quoted empty one is empty text. Spark tells them apart only
+    if NULL has a marker of its own, here one that no text holds.
+    """
     return (spark.read.schema(MARKET_SCHEMA).option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(paths))
+            .option("multiLine", True).option("lineSep", "\n")
+            .option("nullValue", "\0null").csv(paths))
 
 
 def read_rec_topics(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -76,7 +81,7 @@ def read_rec_topics(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_qrels(spark: SparkSession, paths: str | list[str], coded: bool = False) -> DataFrame:
     """Judgment files: graded ``(qid, doc_id, rel)`` or coded ``(qid, asin, code)``."""
-    return parse_qrels_lines(read_lines(spark, paths), coded)
+    return parse_qrels_lines(spark.read.text(paths).withColumnRenamed("value", "line"), coded)
 
 
 def read_run_metrics(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ CASES = [
     (pc.build_catalog, pc.BUILD_CATALOG_SQL),
     (pc.check_constraints, pc.CHECK_CONSTRAINTS_SQL),
     (pc.assign_product_ids, pc.ASSIGN_PRODUCT_IDS_SQL),
+    (pc.read_source_catalogs, pc.READ_SOURCE_CATALOGS_SQL),
     (pc.align_catalogs, pc.ALIGN_CATALOGS_SQL),
     (pc.merge_catalogs, pc.MERGE_CATALOGS_SQL),
     (pc.filter_corpus, pc.FILTER_CORPUS_SQL),

@@ -56,3 +56,14 @@ def test_hand_worked_list_scores(spark):
     import math
     ideal = 3 + 3 / math.log2(3) + 2 / math.log2(4)
     assert pool["T1R"] == pytest.approx((3 + 1 / math.log2(3)) / ideal)
+
+
+def test_missing_score_does_not_hide_a_rise(spark):
+    rows = [("a", "1", r, s) for r, s in [(1, 5.0), (2, None), (3, 6.0)]]
+    rows += [("b", "1", r, s) for r, s in [(1, 5.0), (2, None), (3, 4.0)]]
+    run = spark.createDataFrame([(q, "Q0", f"d{k}", k, s, n) for n, q, k, s in rows],
+                                "qid string, iter string, doc_id string, rank int, score double, run_id string")
+    topics = spark.createDataFrame([("1", "t")], "qid string, query string")
+    rec_topics = spark.createDataFrame([("z", "A")], "qid string, query_asin string")
+    broken = rec.validate_runs(run, rec_topics, topics).collect()
+    assert [(r.run_id, r.rule) for r in broken] == [("a", "rank_order")]

@@ -6,6 +6,7 @@ from shelfrank.plans import search as ps
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (ps.read_qrels, ps.READ_QRELS_SQL),
     (ps.search_topics, ps.SEARCH_TOPICS_SQL),
     (ps.build_index, ps.BUILD_INDEX_SQL),
     (ps.document_vectors, ps.DOCUMENT_VECTORS_SQL),
