@@ -52,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn the texts into tokens."""
+    """Turn the texts into token ids, which a model is trained on, with checksums beside them."""
     return jobs.tokens_of(docs)
 
 

@@ -105,13 +105,13 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again."""
-    return tokens_of(documents(spark, data_dir), tokenizer_dir)
+    return tokens_of(documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def tokens_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Number and checksum of every document's tokens, and checksum of what they decode to."""
+    """Every document's token ids, their number and checksum, and checksum of what they decode to."""
     coded = bpe.encode_texts(docs, bpe.read_ranks(tokenizer_path(tokenizer_dir)), decode=True)
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfrank.llm import bpe, jobs
 
 
 def test_every_stage_takes_odd_rows(spark, data_root, tmp_path):
@@ -33,3 +34,11 @@ def test_stages_decide(spark, data_root):
     made_up = spark.createDataFrame([(1, "write to a@b.example or +1 (555) 555-0100", "en", "s", 9)], docs.schema)
     masked = stages["personal_data"](spark, made_up, folder).first()
     assert masked.text == "write to [EMAIL] or [PHONE]" and masked.n_chars == len(masked.text)
+
+
+def test_last_stage_keeps_the_tokens(spark, texts, tmp_path):
+    values = ["Hello world", "né " * 300, "", "Hello world"]
+    corpus_pipeline.encode(spark, texts(values), "").write.parquet(str(tmp_path / "tokens"))
+    ranks = bpe.read_ranks(jobs.tokenizer_path())
+    written = spark.read.parquet(str(tmp_path / "tokens"))
+    assert {r.doc_id: r.text for r in bpe.decode_texts(written, ranks).collect()} == dict(enumerate(values))
