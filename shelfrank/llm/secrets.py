@@ -2,11 +2,11 @@
 
 A text is scanned as it stands. Then every layer that can be unwrapped from it is scanned in
 turn: percent-encoding and Unicode escapes are decoded in place, base64 runs are decoded, and
-compressed data in them is unpacked. New layers join a worklist until none is left; a layer
-that was seen before is not scanned again, so data that unpacks to itself comes to an end.
+compressed data in them is unpacked, until no new layer is left. A layer that was seen before
+is not scanned again, so data that unpacks to itself comes to an end.
 
-Spans found in a layer are mapped back to the original text: exactly for escapes decoded in
-place, to the whole encoded run for base64.
+Spans found in a layer are mapped back to every place where the layer occurs in the original
+text: exactly for escapes decoded in place, to the whole encoded run for base64.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import bz2
 import re
 import zlib
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
@@ -38,7 +39,8 @@ _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}"
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 
 Span = tuple[int, int, str]
-Place = Callable[[int, int], tuple[int, int]]
+# Where a layer's spans lie in the text around it: a function of start and end, or one place for all.
+Place = Callable[[int, int], tuple[int, int]] | tuple[int, int]
 
 
 def scan(text: str) -> Iterator[Span]:
@@ -126,6 +128,27 @@ def readable(data: bytes) -> str | None:
     return None if re.search(r"[\x00-\x08\x0e-\x1f]", text) else text
 
 
+def layers_in(text: str) -> Iterator[tuple[str | None, Place]]:
+    """The layers directly inside a text and their places; None for data that is too long."""
+    unpacked = 0
+    for data, start, end in decode_runs(text):
+        for window in unpack(data):
+            unpacked += len(window)
+            if unpacked > UNPACKED:
+                yield None, (start, end)
+                break
+            if (plain := readable(window)) is not None:
+                yield plain, (start, end)
+    decoded = [decode_escapes(text)]
+    del text                  # long chains of layers would hold all their texts
+    if decoded[0]:
+        yield decoded.pop()
+
+
+def mark_of(text: str) -> bytes:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
+
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     """Spans found in the text as it stands, and all spans, both by start and kind.
 
@@ -134,30 +157,34 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     text = text or ""
     order = lambda span: (span[0], KINDS.index(span[2]), span[1])
     base = sorted(scan(text), key=order)
-    found, seen, unpacked = set(base), set(), 0
-    layers: list[tuple[str, Place | None]] = [(text, None)]
-    while layers:
-        layer, place = layers.pop()
-        if place is not None:
-            mark = blake2b(layer.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-            if mark in seen:
+    # Every distinct layer is read once; ``within`` has all places where it occurs.
+    top = mark_of(text)
+    found: dict[bytes, set[Span]] = {top: set(base)}
+    within: dict[bytes, set[tuple[bytes, Place]]] = defaultdict(set)
+    open_layers = [(top, layers_in(text))]
+    while open_layers:
+        outer, inner = open_layers[-1]
+        for layer, place in inner:
+            if layer is None:
+                found[outer].add((*place, "unread"))
                 continue
-            seen.add(mark)
-            found.update((*place(start, end), kind) for start, end, kind in scan(layer))
-        outer = place or (lambda start, end: (start, end))
-        if decoded := decode_escapes(layer):
-            inner = decoded[1]
-            layers.append((decoded[0], lambda s, e, inner=inner, outer=outer: outer(*inner(s, e))))
-        for data, start, end in decode_runs(layer):
-            whole = outer(start, end)
-            for window in unpack(data):
-                unpacked += len(window)
-                if unpacked > UNPACKED:
-                    found.add((*whole, "unread"))
-                    break
-                if (plain := readable(window)) is not None:
-                    layers.append((plain, lambda s, e, whole=whole: whole))
-    return base, sorted(found, key=order)
+            mark = mark_of(layer)
+            within[mark].add((outer, place))
+            if mark not in found:
+                found[mark] = set(scan(layer))
+                open_layers.append((mark, layers_in(layer)))
+                break
+        else:
+            open_layers.pop()
+    moving = [(mark, span) for mark, spans in found.items() for span in spans]
+    while moving:
+        mark, (start, end, kind) = moving.pop()
+        for outer, place in within[mark]:
+            span = (*(place(start, end) if callable(place) else place), kind)
+            if span not in found[outer]:
+                found[outer].add(span)
+                moving.append((outer, span))
+    return base, sorted(found[top], key=order)
 
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -82,6 +82,14 @@ def test_hidden_secrets():
         assert start == 4 and 4 + len(layer.rstrip("=")) - 8 <= end <= 4 + len(layer)
 
 
+def test_repeated_hidden_secrets():
+    inner = base64.b64encode(SECRET.encode()).decode().rstrip("=")
+    twice = base64.b64encode(f"{inner} {inner}".encode()).decode().rstrip("=")
+    text = f"{inner} and {inner}\n{twice} %41 {inner}"
+    starts = [m.start() for m in re.finditer(f"{inner}|{twice}", text)]
+    assert len(starts) == 4 and [s[0] for s in secrets.find_secrets(text)[1]] == starts
+
+
 def test_unpacking_is_bounded(monkeypatch):
     monkeypatch.setattr(secrets, "UNPACKED", 1 << 23)
     bomb = base64.b64encode(gzip.compress(b" " * (1 << 25))).decode()
