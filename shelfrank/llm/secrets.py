@@ -6,7 +6,7 @@ compressed data in them is unpacked, until no new layer is left. A layer that wa
 is not scanned again, so data that unpacks to itself comes to an end.
 
 Spans found in a layer are mapped back to every place where the layer occurs in the original
-text: exactly for escapes decoded in place, to the whole encoded run for base64.
+text: exactly for escapes decoded in place, to the whole encoded run for base64, which may be wrapped into lines.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +38,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+_BLANKS = re.compile(r"[\r\n\t\x20]+")
+_NEXT_LINE = re.compile(r"\r?\n[\t\x20]*+")
+_LAST_LINE = re.compile(r"\r?\n[\t\x20]*+(?!--)([A-Za-z0-9+/_-]++)=*+")
+_MORE_WORDS = re.compile(r"[.,:;!?']|[\t\x20]+\S")
+LINE_WIDTHS = (64, 76)  # of PEM, and of MIME and the base64 command
 
 Span = tuple[int, int, str]
 # Where a layer's spans lie in the text around it: a function of start and end, or one place for all.
@@ -105,13 +111,33 @@ def unpack(data: bytes) -> Iterator[bytes]:
         return
 
 
+def wrapped_runs(text: str, runs: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of the blocks of base64 that were wrapped into lines of equal length."""
+    first = 0
+    while first < len(runs):
+        width, last = runs[first][1] - runs[first][0], first
+        while (last + 1 < len(runs) and runs[last + 1][1] - runs[last + 1][0] == width
+               and _NEXT_LINE.fullmatch(text, runs[last][1], runs[last + 1][0])):
+            last += 1
+        end = runs[last][1]
+        rest = _LAST_LINE.match(text, end)
+        # After a single line of unusual length, the first word of a sentence is no base64.
+        if rest and rest.end(1) - rest.start(1) < width and (
+                last > first or width in LINE_WIDTHS or not _MORE_WORDS.match(text, rest.end())):
+            end = rest.end(1)
+        if end > runs[first][1]:
+            yield runs[first][0], end
+        first = last + 1
+
+
 def decode_runs(text: str) -> Iterator[tuple[bytes, int, int]]:
-    """(data, start, end) of the base64 runs of a text."""
-    for match in _BASE64.finditer(text):
-        run = match[0].replace("-", "+").replace("_", "/")
+    """(data, start, end) of the base64 runs of a text, line by line and as wrapped blocks."""
+    runs = [match.span() for match in _BASE64.finditer(text)]
+    for start, end in chain(runs, wrapped_runs(text, runs)):
+        run = _BLANKS.sub("", text[start:end]).replace("-", "+").replace("_", "/")
         run = run[:-1] if len(run) % 4 == 1 else run      # one letter too many to be base64
         try:
-            yield base64.b64decode(run + "=" * (-len(run) % 4)), match.start(), match.end()
+            yield base64.b64decode(run + "=" * (-len(run) % 4)), start, end
         except binascii.Error:
             continue
 

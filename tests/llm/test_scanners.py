@@ -90,6 +90,19 @@ def test_repeated_hidden_secrets():
     assert len(starts) == 4 and [s[0] for s in secrets.find_secrets(text)[1]] == starts
 
 
+def test_wrapped_base64():
+    noise = random.Random(8).randbytes(300).hex(" ")
+    packed = base64.encodebytes(gzip.compress(f"{noise} {SECRET}".encode())).decode()
+    crossing = base64.encodebytes(b"some words before it, so that " + b"a line ends in " + SECRET.encode()).decode()
+    pem = "\r\n".join(re.findall(".{1,64}", packed.replace("\n", "")))
+    for block in (packed, crossing, pem, packed.replace("\n", "\n  ")):
+        block = block.strip()
+        spans = secrets.find_secrets(f"see {block} there")[1]
+        assert (4, 4 + len(block.rstrip("=")), "assign") in spans
+    run = base64.b64encode(SECRET.encode()).decode().rstrip("=")
+    assert secrets.find_secrets(f"{run}\nThen more.")[1] == [(0, len(run), "assign")]
+
+
 def test_unpacking_is_bounded(monkeypatch):
     monkeypatch.setattr(secrets, "UNPACKED", 1 << 23)
     bomb = base64.b64encode(gzip.compress(b" " * (1 << 25))).decode()
