@@ -2,7 +2,8 @@
 
 A text is scanned as it stands. Then every layer that can be unwrapped from it is scanned in
 turn: percent-encoding and Unicode escapes are decoded in place, base64 runs are decoded, and
-compressed data in them is unpacked, until no new layer is left. A layer that was seen before
+compressed data in them is unpacked, until no new layer is left. Of binary data, the readable
+stretches are scanned. A layer that was seen before
 is not scanned again, so data that unpacks to itself comes to an end.
 
 Spans found in a layer are mapped back to every place where the layer occurs in the original
@@ -42,6 +43,8 @@ _BLANKS = re.compile(r"[\r\n\t\x20]+")
 _NEXT_LINE = re.compile(r"\r?\n[\t\x20]*+")
 _LAST_LINE = re.compile(r"\r?\n[\t\x20]*+(?!--)([A-Za-z0-9+/_-]++)=*+")
 _MORE_WORDS = re.compile(r"[.,:;!?']|[\t\x20]+\S")
+_COLOUR = re.compile(r"\x1b\[[0-9;]*+[A-Za-z]")
+_WIDE = re.compile(r"(?:[\t\r\n\x20-~]\0){8,}+[\x20-~]?")
 LINE_WIDTHS = (64, 76)  # of PEM, and of MIME and the base64 command
 
 Span = tuple[int, int, str]
@@ -87,28 +90,47 @@ def decode_escapes(text: str) -> tuple[str, Place] | None:
     return "".join(parts), place
 
 
-def unpack(data: bytes) -> Iterator[bytes]:
-    """Overlapping windows of the unpacked data, or of the data itself if it isn't compressed."""
+def unpacker_for(data: bytes):
+    """What unpacks data that starts like this; None if it isn't compressed."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-        unpacker = zlib.decompressobj(47)
-        more = lambda part: unpacker.decompress(part, WINDOW)
-        rest = lambda: unpacker.unconsumed_tail
-    elif data[:3] == b"BZh":
-        unpacker = bz2.BZ2Decompressor()
-        more = lambda part: unpacker.decompress(part, WINDOW)
-        rest = lambda: b""
-    else:
-        yield data
-        return
-    tail = b""
-    try:
-        part = more(data)
-        while part:
-            yield tail + part
-            tail = part[-OVERLAP:]
-            part = b"" if unpacker.eof else more(rest())
-    except (zlib.error, OSError):
-        return
+        return zlib.decompressobj(47)
+    return bz2.BZ2Decompressor() if data[:3] == b"BZh" else None
+
+
+def unpack_once(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The data with its compressed members unpacked; what can't be unpacked comes as it is."""
+    unpacker = None
+    for data in parts:
+        while data:
+            unpacker = unpacker or unpacker_for(data)
+            if unpacker is None:
+                yield data
+                break
+            try:
+                part = unpacker.decompress(data, WINDOW)
+                while part:
+                    yield part
+                    part = b"" if unpacker.eof else unpacker.decompress(
+                        getattr(unpacker, "unconsumed_tail", b""), WINDOW)
+            except (zlib.error, OSError):
+                yield data
+                unpacker = None
+                break
+            data = unpacker.unused_data
+            unpacker = None if unpacker.eof else unpacker
+
+
+def unpack(data: bytes) -> Iterator[bytes]:
+    """Portions of the data, unpacked as often as it is packed."""
+    parts, outer = iter((data,)), set()
+    while True:
+        first = next(parts, b"")
+        parts = chain((first,), parts)
+        mark = blake2b(first, digest_size=16).digest()
+        if mark in outer or unpacker_for(first) is None:      # some data unpacks to itself
+            return parts
+        outer.add(mark)
+        parts = unpack_once(parts)
 
 
 def wrapped_runs(text: str, runs: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -142,29 +164,27 @@ def decode_runs(text: str) -> Iterator[tuple[bytes, int, int]]:
             continue
 
 
-def readable(data: bytes) -> str | None:
-    """The data as text if it is text: UTF-8 without control characters."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError as error:
-        # A window may begin or end inside a character.
-        if len(data) < WINDOW or OVERLAP < error.start < len(data) - 4:
-            return None
-        text = data.decode("utf-8", "ignore")
-    return None if re.search(r"[\x00-\x08\x0e-\x1f]", text) else text
+def readable(data: bytes) -> str:
+    """The data as text. Bytes that are none stay as characters that no secret has.
+
+    Colour codes are left out, and stretches of two-byte characters follow at the end.
+    """
+    text = _COLOUR.sub("", data.decode("utf-8", "replace"))
+    return "\n".join([text, *[wide.replace("\0", "") for wide in _WIDE.findall(text)]])
 
 
 def layers_in(text: str) -> Iterator[tuple[str | None, Place]]:
     """The layers directly inside a text and their places; None for data that is too long."""
     unpacked = 0
     for data, start, end in decode_runs(text):
-        for window in unpack(data):
-            unpacked += len(window)
+        tail = b""
+        for part in unpack(data):
+            unpacked += len(part)
             if unpacked > UNPACKED:
                 yield None, (start, end)
                 break
-            if (plain := readable(window)) is not None:
-                yield plain, (start, end)
+            yield readable(tail + part), (start, end)
+            tail = part[-OVERLAP:]
     decoded = [decode_escapes(text)]
     del text                  # long chains of layers would hold all their texts
     if decoded[0]:

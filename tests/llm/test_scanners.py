@@ -1,9 +1,12 @@
 """Scanners against plain-Python versions. All personal data and secrets here are made up."""
 
 import base64
+import bz2
 import gzip
+import io
 import random
 import re
+import tarfile
 import urllib.parse
 
 from pyspark.sql import functions as F
@@ -103,6 +106,21 @@ def test_wrapped_base64():
     assert secrets.find_secrets(f"{run}\nThen more.")[1] == [(0, len(run), "assign")]
 
 
+def test_secrets_in_data_that_is_no_clean_text():
+    archive = io.BytesIO()
+    with tarfile.open(fileobj=archive, mode="w:gz") as tar:
+        member = tarfile.TarInfo("settings")
+        member.size = len(SECRET)
+        tar.addfile(member, io.BytesIO(SECRET.encode()))
+    hidden = [archive.getvalue(), f"\x1b[31mtoken\x1b[0m={SECRET[9:]}".encode(), SECRET.encode("utf-16"),
+              SECRET.encode("utf-16-be"), f"clé {SECRET}".encode("latin-1"), f"x {SECRET}".encode(),
+              gzip.compress(bz2.compress(gzip.compress(SECRET.encode()))),
+              gzip.compress(b"first") + gzip.compress(SECRET.encode()), gzip.compress(b"first") + SECRET.encode()]
+    for data in hidden:
+        run = base64.b64encode(data).decode().rstrip("=")
+        assert secrets.find_secrets(run)[1] == [(0, len(run), "assign")], data
+
+
 def test_unpacking_is_bounded(monkeypatch):
     monkeypatch.setattr(secrets, "UNPACKED", 1 << 23)
     bomb = base64.b64encode(gzip.compress(b" " * (1 << 25))).decode()
