@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import re
 import zlib
 from bisect import bisect_right
@@ -28,10 +29,9 @@ from pyspark.sql import DataFrame
 
 from shelfrank.llm.texts import map_texts
 
-KINDS = ("assign", "access", "hex", "unread")
+KINDS = ("assign", "access", "hex")
 WINDOW = 1 << 22        # bytes unpacked at a time; memory stays at a few windows
 OVERLAP = 1 << 12       # repeated between windows, so that a secret on the seam is found
-UNPACKED = 1 << 28      # bytes unpacked for one text; what lies beyond is reported as ``unread``
 
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                      r"([A-Za-z0-9+/_.=-]+)", re.ASCII)
@@ -164,27 +164,24 @@ def decode_runs(text: str) -> Iterator[tuple[bytes, int, int]]:
             continue
 
 
-def readable(data: bytes) -> str:
-    """The data as text. Bytes that are none stay as characters that no secret has.
+def readable(parts: Iterator[bytes]) -> Iterator[str]:
+    """The data as overlapping texts. Bytes that are none stay as characters that no secret has.
 
     Colour codes are left out, and stretches of two-byte characters follow at the end.
     """
-    text = _COLOUR.sub("", data.decode("utf-8", "replace"))
-    return "\n".join([text, *[wide.replace("\0", "") for wide in _WIDE.findall(text)]])
+    decoder, tail = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    for part in parts:
+        text = tail + decoder.decode(part)
+        tail = text[-OVERLAP:]
+        text = _COLOUR.sub("", text)
+        yield "\n".join([text, *[wide.replace("\0", "") for wide in _WIDE.findall(text)]])
 
 
-def layers_in(text: str) -> Iterator[tuple[str | None, Place]]:
-    """The layers directly inside a text and their places; None for data that is too long."""
-    unpacked = 0
+def layers_in(text: str) -> Iterator[tuple[str, Place]]:
+    """The layers directly inside a text and their places."""
     for data, start, end in decode_runs(text):
-        tail = b""
-        for part in unpack(data):
-            unpacked += len(part)
-            if unpacked > UNPACKED:
-                yield None, (start, end)
-                break
-            yield readable(tail + part), (start, end)
-            tail = part[-OVERLAP:]
+        for plain in readable(unpack(data)):
+            yield plain, (start, end)
     decoded = [decode_escapes(text)]
     del text                  # long chains of layers would hold all their texts
     if decoded[0]:
@@ -211,9 +208,6 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     while open_layers:
         outer, inner = open_layers[-1]
         for layer, place in inner:
-            if layer is None:
-                found[outer].add((*place, "unread"))
-                continue
             mark = mark_of(layer)
             within[mark].add((outer, place))
             if mark not in found:

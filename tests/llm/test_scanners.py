@@ -121,12 +121,13 @@ def test_secrets_in_data_that_is_no_clean_text():
         assert secrets.find_secrets(run)[1] == [(0, len(run), "assign")], data
 
 
-def test_unpacking_is_bounded(monkeypatch):
-    monkeypatch.setattr(secrets, "UNPACKED", 1 << 23)
-    bomb = base64.b64encode(gzip.compress(b" " * (1 << 25))).decode()
-    assert secrets.find_secrets(f"x {bomb}")[1] == [(2, 2 + len(bomb.rstrip("=")), "unread")]
-    late = base64.b64encode(gzip.compress(b" " * (1 << 22) + SECRET.encode())).decode()
-    assert [s[2] for s in secrets.find_secrets(late)[1]] == ["assign"]
+def test_large_data_is_scanned_to_its_end():
+    large = [b" " * (1 << 28) + SECRET.encode(), b" " * (1 << 22) + SECRET.encode(),
+             ("x" + "я" * (secrets.WINDOW // 2) + SECRET).encode(), ("я" * (secrets.WINDOW // 2) + SECRET).encode()]
+    runs = [base64.b64encode(gzip.compress(data, 1)).decode().rstrip("=") for data in large]
+    runs.append(base64.b64encode(SECRET.encode()).decode().rstrip("="))
+    text = " ".join(runs)
+    assert secrets.find_secrets(text)[1] == [(text.index(run), text.index(run) + len(run), "assign") for run in runs]
 
 
 def test_secret_table(spark, texts):
