@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CONTEXT = 40          # characters before a span that are searched for context words
+CONTEXT = 40          # characters on each side of a span that are searched for context words
+BETWEEN = r"^\W*(?:(?:and|or)\W+)?$"      # stands between the members of a list
 THRESHOLD = 0.5       # lowest score that is reported
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
@@ -88,30 +89,65 @@ MORE_KINDS = (
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9])++", bank_account, 0.9,
          "iban|account|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-         _when(lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$")), 0.4, r"\bssn\b|social security"),
+         _when(lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$")), 0.4, r"\bssns?\b|social security"),
 )
 KINDS = BASE_KINDS + MORE_KINDS
 
 
 def find_spans(text: Column, kind: Kind) -> Column:
-    """Confirmed spans of one kind in order: their places in code points (end exclusive) and score."""
+    """Confirmed spans of one kind in order: their places in code points (end exclusive) and score.
+
+    Context words count on both sides of a span, and for all spans of a list that one of them
+    stands in.
+    """
+    ahead = F.lit(rf"(?:{kind.pattern})(?=([\s\S]{{0,{CONTEXT}}}))")
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"),
-                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"))
+                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"),
+                         F.regexp_extract_all(text, ahead, F.lit(1)).alias("after"))
+    parts = F.transform(parts, lambda part: F.struct(
+        part["before"].alias("before"), F.coalesce(part["match"], F.lit("")).alias("match"),
+        part["after"].alias("after"), kind.found(part["match"]).alias("found")))
 
     def follow(at: Column, part: Column) -> Column:
         start = at["place"] + F.length(part["before"])
-        found = kind.found(part["match"])
-        near = F.lower(F.substr(part["before"], F.lit(-CONTEXT))).rlike(kind.context)
-        score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, 0.2).otherwise(0.0))
-        span = F.struct(F.lit(kind.name).alias("kind"), start.cast("int").alias("start"),
-                        (start + F.length(found)).cast("int").alias("end"), score.alias("score"))
+        # The match itself may be longer than what was found in it.
+        rest = F.substr(part["match"], F.length(part["found"]) + 1)
+        around = F.concat_ws("\n", F.substr(F.concat(at["lead"], part["before"]), F.lit(-CONTEXT)),
+                             F.left(F.concat(rest, part["after"]), F.lit(CONTEXT)))
+        listed = at["found"] & part["before"].rlike(BETWEEN)
+        span = F.struct(start.cast("int").alias("start"), (start + F.length(part["found"])).cast("int").alias("end"),
+                        F.lower(around).rlike(kind.context).alias("near"), listed.alias("listed"))
         return F.struct(
-            (start + F.coalesce(F.length(part["match"]), F.lit(0))).cast("int").alias("place"),
-            F.when(found.isNotNull() & (score >= THRESHOLD), F.concat(at["spans"], F.array(span)))
+            (start + F.length(part["match"])).cast("int").alias("place"),
+            F.substr(F.concat(at["lead"], F.substr(part["before"], F.lit(-CONTEXT)), part["match"]),
+                     F.lit(-CONTEXT)).alias("lead"),
+            part["found"].isNotNull().alias("found"),
+            F.when(part["found"].isNotNull(), F.concat(at["spans"], F.array(span)))
             .otherwise(at["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("place"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(parts, start, follow, lambda at: at["spans"])
+    def pass_on(at: Column, span: Column) -> Column:
+        """Give a span the context of the one before it in its list."""
+        near = span["near"] | (span["listed"] & at["near"])
+        return F.struct(near.alias("near"), F.concat(at["spans"], F.array(F.struct(
+            span["start"].alias("start"), span["end"].alias("end"), near.alias("near"),
+            span["listed"].alias("listed")))).alias("spans"))
+
+    def pass_back(at: Column, span: Column) -> Column:
+        """Give a span the context of the one after it in its list."""
+        near = span["near"] | (at["listed"] & at["near"])
+        score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, 0.2).otherwise(0.0))
+        return F.struct(near.alias("near"), span["listed"].alias("listed"), F.concat(at["spans"], F.array(F.struct(
+            F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
+            score.alias("score")))).alias("spans"))
+
+    no, none = F.lit(False), F.array().cast("array<struct<start:int,end:int,near:boolean,listed:boolean>>")
+    found = F.aggregate(parts, F.struct(F.lit(0).alias("place"), F.lit("").alias("lead"), no.alias("found"),
+                                        none.alias("spans")), follow, lambda at: at["spans"])
+    found = F.aggregate(found, F.struct(no.alias("near"), none.alias("spans")), pass_on, lambda at: at["spans"])
+    found = F.aggregate(F.reverse(found), F.struct(
+        no.alias("near"), no.alias("listed"), F.array().cast(f"array<{SPAN}>").alias("spans")),
+        pass_back, lambda at: at["spans"])
+    return F.filter(F.reverse(found), lambda span: span["score"] >= THRESHOLD)
 
 
 def personal_data(docs: DataFrame, text_col: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:

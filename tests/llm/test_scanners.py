@@ -54,6 +54,15 @@ def test_checksums_context_and_masks(spark, texts):
                                         rows[5].text, "[EMAIL], é [CARD] x", None]
 
 
+def test_context_on_both_sides_and_in_lists(spark, texts):
+    numbers = [f"{n}-45-6789" for n in range(123, 133)]
+    listed = ", ".join(numbers[:-1]) + " and " + numbers[-1]
+    docs = texts([f"SSN: {listed}", f"{listed} (SSNs)", "number 123-45-6789 (SSN)", f"parts {listed}",
+                  f"SSN 123-45-6789{' and some words' * 4} 123-45-6789"])
+    rows = pii.personal_data(docs).select("doc_id", F.size("pii_ssn").alias("n")).collect()
+    assert {r.doc_id: r.n for r in rows} == {0: 10, 1: 10, 2: 1, 3: 0, 4: 1}
+
+
 def test_overlapping_spans_are_masked_once(spark):
     row = spark.sql("select 'abcdefghij' t, array(named_struct('kind','x','start',2,'end',5),"
                     "named_struct('kind','y','start',4,'end',7), named_struct('kind','z','start',8,'end',9)) s")
