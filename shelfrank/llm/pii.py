@@ -24,17 +24,26 @@ BETWEEN = r"^\W*(?:(?:and|or)\W+)?$"      # stands between the members of a list
 THRESHOLD = 0.5       # lowest score that is reported
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
-# Letters of an account number by country; the shortest first part of the number fits all.
-ACCOUNT_LENGTHS = {"AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18,
-                   "FR": 27, "GB": 22, "GR": 27, "HU": 28, "IE": 22, "IT": 27, "LU": 20, "NL": 18,
-                   "NO": 15, "PL": 28, "PT": 25, "SE": 24}
+# Countries that issue account numbers, each with the letters of a number.
+ACCOUNT_LENGTHS = {item[:2]: int(item[2:]) for item in """
+    AD24 AE23 AL28 AO25 AT20 AZ28 BA20 BE16 BF28 BG22 BH22 BI27 BJ28 BR29 BY28 CF27 CG27 CH21
+    CI28 CM27 CR22 CV25 CY28 CZ24 DE22 DJ27 DK18 DO28 DZ26 EE20 EG29 ES24 FI18 FK18 FO18 FR27
+    GA27 GB22 GE22 GI23 GL18 GQ27 GR27 GT28 GW25 HN28 HR21 HU28 IE22 IL23 IQ23 IR26 IS26 IT27
+    JO30 KM27 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MA28 MC27 MD24 ME22 MG27 MK19 ML28
+    MN20 MR27 MT31 MU30 MZ25 NE28 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33
+    SA24 SC31 SD18 SE24 SI19 SK24 SM27 SN28 SO23 ST25 SV28 TD27 TG28 TL23 TN24 TR26 UA29 VA22
+    VG24 XK20 YE30
+""".split()}
+ACCOUNT = 2 * max(ACCOUNT_LENGTHS.values())      # characters of the longest, with blanks
 
 
 @dataclass(frozen=True)
 class Kind:
     """What a kind of personal data looks like and what confirms it.
 
-    ``found`` turns a match into the part of it that is the data, or null if it fails.
+    ``found`` turns a match into the part of it that is the data, or null if it fails. If
+    the pattern matches only how the data starts, ``found`` also gets ``ahead`` characters
+    after the match, in which other data may start.
     """
 
     name: str
@@ -42,6 +51,7 @@ class Kind:
     found: Callable[[Column], Column]
     score: float
     context: str
+    ahead: int = 0
 
 
 def digits(match: Column) -> Column:
@@ -65,7 +75,7 @@ def mod97(account: Column) -> Column:
 
 
 def bank_account(match: Column) -> Column:
-    """The start of the match that has the country's length, if its checksum holds."""
+    """The start of the text that has the country's length, if its checksum holds."""
     lengths = F.create_map(*[F.lit(x) for pair in ACCOUNT_LENGTHS.items() for x in pair])
     length = F.element_at(lengths, F.left(match, F.lit(2)))
     whole = F.regexp_substr(match, F.concat(F.lit("^(?: ?[A-Z0-9]){"), length.cast("string"), F.lit("}")))
@@ -86,8 +96,8 @@ BASE_KINDS = (
          _when(lambda m: F.length(digits(m)).between(9, 15)), 0.7, "phone|tel|call|mobil|fax"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9])++", bank_account, 0.9,
-         "iban|account|konto|compte|cuenta"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{'|'.join(ACCOUNT_LENGTHS)})[0-9]{{2}}(?=\x20?[A-Z0-9])", bank_account, 0.9,
+         "iban|account|konto|compte|cuenta", ACCOUNT),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          _when(lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$")), 0.4, r"\bssns?\b|social security"),
 )
@@ -100,29 +110,32 @@ def find_spans(text: Column, kind: Kind) -> Column:
     Context words count on both sides of a span, and for all spans of a list that one of them
     stands in.
     """
-    ahead = F.lit(rf"(?:{kind.pattern})(?=([\s\S]{{0,{CONTEXT}}}))")
+    ahead = F.lit(rf"(?:{kind.pattern})(?=([\s\S]{{0,{CONTEXT + kind.ahead}}}))")
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"),
                          F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, ahead, F.lit(1)).alias("after"))
     parts = F.transform(parts, lambda part: F.struct(
         part["before"].alias("before"), F.coalesce(part["match"], F.lit("")).alias("match"),
-        part["after"].alias("after"), kind.found(part["match"]).alias("found")))
+        part["after"].alias("after"),
+        kind.found(F.concat(part["match"], part["after"]) if kind.ahead else part["match"]).alias("found")))
 
     def follow(at: Column, part: Column) -> Column:
         start = at["place"] + F.length(part["before"])
-        # The match itself may be longer than what was found in it.
-        rest = F.substr(part["match"], F.length(part["found"]) + 1)
+        found = part["found"].isNotNull() & (start >= at["end"])
+        end = (start + F.length(part["found"])).cast("int")
+        after = F.substr(F.concat(part["match"], part["after"]), F.length(part["found"]) + 1, F.lit(CONTEXT))
         around = F.concat_ws("\n", F.substr(F.concat(at["lead"], part["before"]), F.lit(-CONTEXT)),
-                             F.left(F.concat(rest, part["after"]), F.lit(CONTEXT)))
-        listed = at["found"] & part["before"].rlike(BETWEEN)
-        span = F.struct(start.cast("int").alias("start"), (start + F.length(part["found"])).cast("int").alias("end"),
+                             after)
+        between = F.substr(part["before"], F.greatest(at["end"] - at["place"], F.lit(0)) + 1)
+        listed = at["found"] & between.rlike(BETWEEN)
+        span = F.struct(start.cast("int").alias("start"), end.alias("end"),
                         F.lower(around).rlike(kind.context).alias("near"), listed.alias("listed"))
         return F.struct(
             (start + F.length(part["match"])).cast("int").alias("place"),
             F.substr(F.concat(at["lead"], F.substr(part["before"], F.lit(-CONTEXT)), part["match"]),
                      F.lit(-CONTEXT)).alias("lead"),
-            part["found"].isNotNull().alias("found"),
-            F.when(part["found"].isNotNull(), F.concat(at["spans"], F.array(span)))
+            found.alias("found"), F.when(found, end).otherwise(at["end"]).alias("end"),
+            F.when(found, F.concat(at["spans"], F.array(span)))
             .otherwise(at["spans"]).alias("spans"))
 
     def pass_on(at: Column, span: Column) -> Column:
@@ -142,7 +155,7 @@ def find_spans(text: Column, kind: Kind) -> Column:
 
     no, none = F.lit(False), F.array().cast("array<struct<start:int,end:int,near:boolean,listed:boolean>>")
     found = F.aggregate(parts, F.struct(F.lit(0).alias("place"), F.lit("").alias("lead"), no.alias("found"),
-                                        none.alias("spans")), follow, lambda at: at["spans"])
+                                        F.lit(0).alias("end"), none.alias("spans")), follow, lambda at: at["spans"])
     found = F.aggregate(found, F.struct(no.alias("near"), none.alias("spans")), pass_on, lambda at: at["spans"])
     found = F.aggregate(F.reverse(found), F.struct(
         no.alias("near"), no.alias("listed"), F.array().cast(f"array<{SPAN}>").alias("spans")),

@@ -63,6 +63,20 @@ def test_context_on_both_sides_and_in_lists(spark, texts):
     assert {r.doc_id: r.n for r in rows} == {0: 10, 1: 10, 2: 1, 3: 0, 4: 1}
 
 
+def test_accounts_beside_each_other_and_of_all_countries(spark, texts):
+    def account(country, rest):
+        digits = "".join(str(int(c, 36)) for c in f"{rest}{country}00")
+        return f"{country}{98 - int(digits) % 97:02}{rest}"
+
+    accounts = [account(country, ("AB" + "1234567890" * 4)[:length - 4])
+                for country, length in [("RO", 24), ("HR", 21), ("SK", 24), ("TR", 26), ("LC", 32), ("NO", 15)]]
+    spaced = [" ".join(re.findall(".{1,4}", a)) for a in accounts]
+    values = [" ".join(accounts), " ".join(spaced), "AB12 " + accounts[0], "BE12 " + spaced[1]]
+    rows = pii.personal_data(texts(values)).select("doc_id", "text", "pii_iban").collect()
+    found = {r.doc_id: [r.text[s.start:s.end] for s in r.pii_iban] for r in rows}
+    assert found == {0: accounts, 1: spaced, 2: accounts[:1], 3: spaced[1:2]}
+
+
 def test_overlapping_spans_are_masked_once(spark):
     row = spark.sql("select 'abcdefghij' t, array(named_struct('kind','x','start',2,'end',5),"
                     "named_struct('kind','y','start',4,'end',7), named_struct('kind','z','start',8,'end',9)) s")
