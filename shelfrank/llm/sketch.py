@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW_DOUBLINGS = 5                 # windows of 2 ** 5 = 32 bytes, about five words
+WINDOW_DOUBLINGS = 4                 # windows of 2 ** 4 = 16 bytes, two or three words
 WINDOW = 1 << WINDOW_DOUBLINGS
-FRACTION_BITS = 5                    # one hash in 2 ** 5 is retained
+FRACTION_BITS = 3                    # one hash in 2 ** 3 is retained, so that short texts have several
 BLOCKS_PER_PARTITION = 4
 PIECE = 1 << 20                      # bytes hashed at a time
 _ODD = 0x9E3779B97F4A7C15

@@ -51,7 +51,7 @@ def test_sketches_follow_the_definition():
     assert both <= joined and len(joined - both) < 12          # only windows across the seam are new
     assert sketch.containment(sketch.sketch(one), sketch.sketch(one + two)) == 1
     assert abs(sketch.containment(sketch.sketch(one + two), sketch.sketch(one)) - 0.5) < 0.06
-    assert abs(len(sketch.sketch(one)) / len(one) * 32 - 1) < 0.15
+    assert abs(len(sketch.sketch(one)) / len(one) * 8 - 1) < 0.15
 
 
 def test_long_texts_are_hashed_whole(monkeypatch):
@@ -90,3 +90,11 @@ def test_repeated_single_and_missing_ids(spark):
 def test_tokenizer_path():
     assert jobs.tokenizer_path("/models").startswith("/models/")
     assert base64.b64encode(b"!") == b"IQ==" and os.path.exists(jobs.tokenizer_path())
+
+
+def test_short_texts_show_what_an_edit_keeps():
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(20))[:100] for _ in range(500)]
+    kept = [sketch.containment(sketch.sketch(a.encode()), sketch.sketch(sketch.edit(a, b).encode()))
+            for a, b in zip(texts, texts[1:])]
+    assert sum(share == 0 for share in kept) < 0.05 * len(kept)
