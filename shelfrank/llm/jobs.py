@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import bpe, mixing, pii, quality, search, secrets, sharding, simhash, sketch, toxicity
+from shelfrank.llm import bpe, mixing, pii, quality, search, secrets, sharding, simhash, sketch, toxicity, vector_codes
 from shelfrank.llm.labelled import id_remainder
 from shelfrank.sources.tables import read_table
 
@@ -119,3 +119,13 @@ def tokens_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it."""
     return sketch.edited_fingerprints(documents(spark, data_dir))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of four bytes for every vector, and how far the vectors are from what their codes stand for."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    listed = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    coded = vector_codes.with_label_error(vector_codes.encode_vectors(vectors, books, keep=("vec_id", "label")))
+    return coded.select("vec_id", F.array_join(F.transform("code", lambda e: F.lpad(F.lower(F.hex(e)), 2, "0")), "").alias("code"),
+                        "error", "label_error", F.lit(sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"))
