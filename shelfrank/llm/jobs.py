@@ -1,6 +1,6 @@
-"""Jobs of (spark, data_dir) over the ``documents`` table, one per operator.
+"""Jobs of (spark, data_dir) over the tables of documents, vectors and pages, one per operator.
 
-Each runs its operator over the whole table and returns one row per document. Spans, token
+Each runs its operator over the whole table and returns one row per row of it. Spans, token
 ids and the like are condensed to counts and checksums, which is what a data team compares
 between runs; the operators themselves return them in full.
 """
@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import bpe, mixing, pii, quality, search, secrets, sharding, simhash, sketch, toxicity, vector_codes
+from shelfrank.llm import (
+    bpe, main_text, mixing, pii, quality, search, secrets, sharding, simhash, sketch, toxicity, vector_codes,
+)
 from shelfrank.llm.labelled import id_remainder
 from shelfrank.sources.tables import read_table
 
@@ -129,3 +131,9 @@ def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = vector_codes.with_label_error(vector_codes.encode_vectors(vectors, books, keep=("vec_id", "label")))
     return coded.select("vec_id", F.array_join(F.transform("code", lambda e: F.lpad(F.lower(F.hex(e)), 2, "0")), "").alias("code"),
                         "error", "label_error", F.lit(sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
