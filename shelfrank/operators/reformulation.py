@@ -20,6 +20,8 @@ SYSTEM_PROMPT = ("You are a search assistant. Rewrite the user's product search
 # The marker line; flags: case-insensitive, dot stops at line ends, Unicode-aware.
 EXPANSION_PATTERN = r"(?idU)expanded_query:\s*(.*)"
 
+MOST_REFORMULATIONS = 4      # of one topic in a submitted run
+
 
 def reformulate_queries(topics: DataFrame, expander: Callable[[Column], Column]) -> DataFrame:
     """(qid, query, expansion, reformulated): query, a space, and the expansion."""
@@ -73,3 +75,28 @@ def reformulate_with_expansions(topics: DataFrame, expansions: DataFrame) -> Dat
     return joined.select("qid", "query", "expansion",
                          F.concat(F.col("query"), F.lit(" "), F.col("expansion"))
                          .alias("reformulated"))
+
+
+def reformulations_per_topic(runs: DataFrame, topics: DataFrame) -> DataFrame:
+    """(run_id, qid, n_reformulations): distinct reformulated texts of each of the ``topics``."""
+    return (runs.join(topics.select("qid"), "qid", "left_semi").groupBy("run_id", "qid")
+            .agg(F.count_distinct("reformulated_query").alias("n_reformulations")))
+
+
+def run_variations(per_topic: DataFrame, runs: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each run's topics, its most reformulations of one, and the variation that follows from it.
+
+    One reformulation per topic makes a run automatic, up to ``MOST_REFORMULATIONS`` interactive;
+    more, or none at all, are invalid.
+    """
+    counts = per_topic.groupBy("run_id").agg(
+        F.count("*").alias("n_topics"), F.max("n_reformulations").alias("most"),
+        F.count_if(F.col("n_reformulations") > MOST_REFORMULATIONS).alias("n_over"))
+    filled = runs.select("run_id").distinct().join(counts, "run_id", "left").fillna(0, ["n_topics", "most", "n_over"])
+    variation = (F.when(F.col("most") == 1, "automatic")
+                 .when(F.col("most").between(2, MOST_REFORMULATIONS), "interactive").otherwise("invalid"))
+    total = topics.agg(F.count_distinct("qid").alias("_total"))
+    # One row, so the cross join adds a column.
+    return filled.crossJoin(F.broadcast(total)).select(
+        "run_id", "n_topics", (F.col("_total") - F.col("n_topics")).alias("n_missing"), "most", "n_over",
+        variation.alias("variation"))

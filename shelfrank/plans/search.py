@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import analyze
+from shelfrank.functions.text import ENGLISH, PLAIN, Analyser, analyze
 from shelfrank.operators import evaluation as ev
 from shelfrank.operators import reformulation as rf
 from shelfrank.operators import retrieval as rt
@@ -70,10 +70,10 @@ def search_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return topics
 
 
-def index_collection(spark: SparkSession, docs: DataFrame, path: str) -> rt.Index:
+def index_collection(spark: SparkSession, docs: DataFrame, path: str, analyser: Analyser = PLAIN) -> rt.Index:
     """Build postings, terms and totals of ``docs`` once, store them and read them back."""
-    rt.write_index(spark, docs, path)
-    return rt.Index(spark, path)
+    rt.write_index(spark, docs, path, analyser=analyser)
+    return rt.Index(spark, path, analyser=analyser)
 
 
 def build_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,8 +88,8 @@ def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bm25_run(spark: SparkSession, t: Tables, topics: DataFrame, out_dir: str,
-              k: int = rt.DEPTH) -> DataFrame:
-    index = index_collection(spark, t.collection_docs, f"{out_dir}/index")
+              k: int = rt.DEPTH, analyser: Analyser = PLAIN) -> DataFrame:
+    index = index_collection(spark, t.collection_docs, f"{out_dir}/index", analyser)
     return rt.bm25_search(index, topics, k)
 
 
@@ -107,33 +107,33 @@ def _judged(t: Tables, list_keys=ev.LIST_KEYS):
 
 
 def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.ndcg_at_k(*_judged(Tables(spark, data_dir)))
+    return ev.score_lists(*_judged(Tables(spark, data_dir)), [ev.ndcg(10), ev.ndcg(100)])
 
 
 def recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.recall_at_k(*_judged(Tables(spark, data_dir)))
+    return ev.score_lists(*_judged(Tables(spark, data_dir)), [ev.recall(10), ev.recall(100)])
 
 
 def inferred_ap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.inferred_ap(*_judged(Tables(spark, data_dir)))
+    return ev.score_lists(*_judged(Tables(spark, data_dir)), [ev.inferred_ap()])
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.average_precision(*_judged(Tables(spark, data_dir)))
+    return ev.score_lists(*_judged(Tables(spark, data_dir)), [ev.average_precision()])
 
 
 def task_completion_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.task_completion_ndcg(*_judged(Tables(spark, data_dir)))
+    return ev.score_lists(*_judged(Tables(spark, data_dir)), [ev.task_completion_ndcg()])
 
 
 def essential_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.essential_recall(*_judged(Tables(spark, data_dir)))
+    return ev.score_lists(*_judged(Tables(spark, data_dir)), [ev.essential_recall()])
 
 
 def evaluate_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each standard measure over every run's evaluated queries."""
     t = Tables(spark, data_dir)
-    per_query = ev.standard_measures(*_judged(t))
+    per_query = ev.score_lists(*_judged(t), ev.standard_measures())
     return ev.evaluate_run(per_query, t.run_rows)
 
 
@@ -142,37 +142,38 @@ def best_reformulation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.best_reformulation(t.run_rows, t.search_judgments)
 
 
-def evaluate_search_run(run: DataFrame, topics: DataFrame, qrels: DataFrame,
-                        run_id: str = BASELINE_RUN_ID) -> tuple[DataFrame, DataFrame]:
-    """(per-query, summary) of one run of ``(qid, doc_id, rank, score)`` rows.
+def evaluate_search_run(run: DataFrame, topics: DataFrame, qrels: DataFrame, run_id: str = BASELINE_RUN_ID,
+                        measures: list[ev.Measure] | None = None) -> DataFrame:
+    """Values per query of one run of ``(qid, doc_id, rank, score)`` rows.
 
-    Evaluated queries are the topics with judgments; one without hits scores 0 on
-    every measure. The summary has one row per measure, 0.0 when nothing is evaluated.
+    Evaluated queries are the topics with judgments; one without hits scores 0 on every measure.
     """
-    judgments = ev.best_judgments(qrels)
-    tagged = run.withColumn("run_id", F.lit(run_id))
-    hits = ev.judged_hits(tagged, judgments)
+    judgments, measures = ev.best_judgments(qrels), measures or ev.standard_measures()
+    hits = ev.judged_hits(run.withColumn("run_id", F.lit(run_id)), judgments)
     evaluated = topics.select("qid").join(judgments.select("qid").distinct(), "qid", "left_semi")
-    per_query = ev.fill_missing_queries(ev.standard_measures(hits, judgments), evaluated, run_id)
+    return ev.fill_missing_queries(ev.score_lists(hits, judgments, measures), evaluated, run_id,
+                                   [m.name for m in measures])
+
+
+def mean_values(per_query: DataFrame) -> DataFrame:
+    """One row per standard measure with its mean, 0.0 when no query was evaluated."""
     grid = F.explode(F.array(*[F.lit(m) for m in ev.STANDARD_MEASURES]))
     measures = per_query.sparkSession.range(1).select(grid.alias("measure"))
     means = per_query.groupBy("measure").agg(F.avg("value").alias("value"))
-    summary = measures.join(means, "measure", "left").select(
+    return measures.join(means, "measure", "left").select(
         "measure", F.coalesce(F.col("value"), F.lit(0.0)).cast("double").alias("value"))
-    return per_query, summary
 
 
-def _search_job(spark: SparkSession, t: Tables, topics: DataFrame, out_dir: str,
-                run_id: str) -> DataFrame:
-    run = _bm25_run(spark, t, topics, out_dir)
+def _search_job(spark: SparkSession, t: Tables, topics: DataFrame, out_dir: str, run_id: str,
+                analyser: Analyser = PLAIN) -> DataFrame:
+    run = _bm25_run(spark, t, topics, out_dir, analyser=analyser)
     sinks.write_parquet(run, f"{out_dir}/run_table")
     run = spark.read.parquet(f"{out_dir}/run_table")
     tagged = run.select("qid", F.lit("Q0").alias("iter"), "doc_id", "rank", "score",
                         F.lit(run_id).alias("run_id"))
     sinks.write_run_files(tagged, f"{out_dir}/run")
-    per_query, summary = evaluate_search_run(run, topics, t.search_judgments, run_id)
-    sinks.write_parquet(per_query, f"{out_dir}/per_query")
-    return summary
+    sinks.write_parquet(evaluate_search_run(run, topics, t.search_judgments, run_id), f"{out_dir}/per_query")
+    return mean_values(spark.read.parquet(f"{out_dir}/per_query"))
 
 
 def search_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -188,14 +189,62 @@ def search_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _search_job(spark, t, topics, out_dir, BASELINE_RUN_ID)
 
 
+def analyser_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Means of the BM25 baseline with the plain and the English analyser, one row per measure.
+
+    Each run's index, hits and values per topic are written under ``<out_dir>/plain`` and
+    ``<out_dir>/english``.
+    """
+    out_dir = out_dir or job_dir(spark, "analyser_comparison")
+    t = Tables(spark, data_dir)
+    plain, english = (
+        _search_job(spark, t, _topics(t), f"{out_dir}/{name}", f"bm25-{name}", analyser).withColumnRenamed("value", name)
+        for name, analyser in [("plain", PLAIN), ("english", ENGLISH)])
+    return plain.join(english, "measure")
+
+
+def search_run_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Submitted reformulations scored by the best one of each topic: the five task measures per run.
+
+    Writes ``per_topic`` (the chosen reformulation and its values) and ``over_limit`` (topics with
+    more reformulations than a run may have) under ``out_dir``.
+    """
+    out_dir = out_dir or job_dir(spark, "search_run_scoring")
+    t = Tables(spark, data_dir)
+    runs = t.search_submissions
+    over = (runs.groupBy(*ev.LIST_KEYS).agg(F.count_distinct("reformulated_query").alias("n_reformulations"))
+            .where(F.col("n_reformulations") > rf.MOST_REFORMULATIONS))
+    sinks.write_parquet(over, f"{out_dir}/over_limit")
+    chosen = ev.best_reformulations_by_task(runs, ev.best_judgments(t.search_judgments), t.search_aspects,
+                                            t.collection_categories)
+    sinks.write_parquet(chosen, f"{out_dir}/per_topic")
+    per_topic = spark.read.parquet(f"{out_dir}/per_topic").drop("reformulated_query")
+    measures = [c for c in per_topic.columns if c not in ev.LIST_KEYS]
+    return ev.evaluate_run(ev.by_measure(per_topic), runs, measures)
+
+
+def reformulation_limits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per submitted run: how many reformulations its topics have, and the variation this makes it.
+
+    Topics with more than the allowed number are written to ``<out_dir>/over_limit``.
+    """
+    out_dir = out_dir or job_dir(spark, "reformulation_limits")
+    t = Tables(spark, data_dir)
+    per_topic = rf.reformulations_per_topic(t.search_submissions, _topics(t))
+    sinks.write_parquet(per_topic.where(F.col("n_reformulations") > rf.MOST_REFORMULATIONS), f"{out_dir}/over_limit")
+    return rf.run_variations(per_topic, t.search_submissions, _topics(t))
+
+
 def hard_queries(spark: SparkSession, data_dir: str, measure: str = "ndcg_cut_10",
                  threshold: float = 0.1, out_dir: str | None = None) -> DataFrame:
     """Judged topics whose BM25 baseline value of ``measure`` is below ``threshold``."""
     out_dir = out_dir or job_dir(spark, "hard_queries")
     t = Tables(spark, data_dir)
     topics = _topics(t)
-    per_query, _ = evaluate_search_run(_bm25_run(spark, t, topics, out_dir), topics,
-                                       t.search_judgments)
+    wanted = [m for m in (*ev.standard_measures(), *ev.task_measures()) if m.name == measure]
+    if not wanted:
+        raise ValueError(f"unknown measure {measure}")
+    per_query = evaluate_search_run(_bm25_run(spark, t, topics, out_dir), topics, t.search_judgments, measures=wanted)
     return ev.hard_queries(per_query, measure, threshold)
 
 
@@ -250,8 +299,7 @@ def category_diversity(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     Documents without a category count for none.
     """
     t = Tables(spark, data_dir)
-    hits, judgments = _judged(t)
-    return ev.category_diversity(hits, judgments, t.collection_categories.where("category is not null"), k)
+    return ev.category_diversity(*_judged(t), t.collection_categories, k)
 
 
 def llm_expand_queries(spark: SparkSession, data_dir: str, generator_factory,
@@ -445,3 +493,67 @@ HARD_QUERIES_SQL = _BASELINE_RUN + """
 SELECT qid, CAST(value AS DOUBLE) AS value FROM filled
 WHERE measure = 'ndcg_cut_10' AND value < 0.1
 """
+
+SEARCH_RUN_SCORING_SQL = "WITH x AS (SELECT 1)" + _measures_sql(
+    "search_submissions", "run_id, qid, reformulated_query") + """,
+chosen AS (
+  SELECT * FROM scores
+  QUALIFY row_number() OVER (PARTITION BY run_id, qid ORDER BY round(tc_ndcg_10, 9) DESC, reformulated_query) = 1),
+top AS (SELECT h.* FROM hits h JOIN chosen USING (run_id, qid, reformulated_query) WHERE rank <= 10),
+covered AS (
+  SELECT run_id, qid, count(DISTINCT aspect) AS n FROM top JOIN search_aspects USING (qid, doc_id) GROUP BY run_id, qid),
+aspects AS (SELECT qid, count(DISTINCT aspect) AS n FROM search_aspects GROUP BY qid),
+found AS (
+  SELECT run_id, qid, count(DISTINCT category) AS n FROM top JOIN collection_categories USING (doc_id)
+  WHERE rel >= 1 GROUP BY run_id, qid),
+categories AS (
+  SELECT qid, count(DISTINCT category) AS n FROM judg JOIN collection_categories USING (doc_id)
+  WHERE rel >= 1 GROUP BY qid),
+wide AS (
+  SELECT c.run_id, c.qid, tc_ndcg_10, essential_recall_10, map, coalesce(v.n / a.n, 0) AS coverage_10,
+         CASE WHEN g.n > 0 THEN coalesce(f.n / g.n, 0) ELSE 0 END AS diversity_10
+  FROM chosen c LEFT JOIN covered v USING (run_id, qid) LEFT JOIN aspects a ON a.qid = c.qid
+  LEFT JOIN found f ON f.run_id = c.run_id AND f.qid = c.qid LEFT JOIN categories g ON g.qid = c.qid),
+task AS (
+  UNPIVOT wide ON tc_ndcg_10, essential_recall_10, map, coverage_10, diversity_10 INTO NAME measure VALUE value)
+SELECT r.run_id, m.measure, CAST(coalesce(avg(t.value), 0) AS DOUBLE) AS value, count(t.qid) AS n_queries
+FROM (SELECT DISTINCT run_id FROM search_submissions) r
+CROSS JOIN (SELECT unnest(['tc_ndcg_10', 'essential_recall_10', 'map', 'coverage_10', 'diversity_10']) AS measure) m
+LEFT JOIN task t ON t.run_id = r.run_id AND t.measure = m.measure
+GROUP BY r.run_id, m.measure
+"""
+
+REFORMULATION_LIMITS_SQL = TOPICS_SQL + """,
+counts AS (
+  SELECT run_id, qid, count(DISTINCT reformulated_query) AS n FROM search_submissions
+  WHERE qid IN (SELECT qid FROM topics) GROUP BY run_id, qid),
+runs AS (
+  SELECT r.run_id, count(c.qid) AS n_topics, coalesce(max(c.n), 0) AS most, count_if(c.n > 4) AS n_over
+  FROM (SELECT DISTINCT run_id FROM search_submissions) r LEFT JOIN counts c USING (run_id) GROUP BY r.run_id)
+SELECT run_id, n_topics, (SELECT count(*) FROM topics) - n_topics AS n_missing, most, CAST(n_over AS BIGINT) AS n_over,
+       CASE WHEN most = 1 THEN 'automatic' WHEN most BETWEEN 2 AND 4 THEN 'interactive' ELSE 'invalid' END AS variation
+FROM runs
+"""
+
+_EVALUATED_TOP = RUN_MEASURES_SQL + """,
+top AS (SELECT * FROM hits WHERE rank <= 10),
+evaluated AS (SELECT DISTINCT run_id, qid FROM hits),
+"""
+
+PRODUCT_COVERAGE_SQL = _EVALUATED_TOP + """
+met AS (SELECT run_id, qid, count(DISTINCT aspect) AS n FROM top JOIN search_aspects USING (qid, doc_id) GROUP BY ALL),
+needed AS (SELECT qid, count(DISTINCT aspect) AS n FROM search_aspects GROUP BY qid)
+SELECT e.run_id, e.qid, 'coverage_10' AS measure, CAST(coalesce(m.n / d.n, 0) AS DOUBLE) AS value
+FROM evaluated e LEFT JOIN met m USING (run_id, qid) LEFT JOIN needed d ON d.qid = e.qid
+"""
+
+CATEGORY_DIVERSITY_SQL = _EVALUATED_TOP + """
+met AS (
+  SELECT run_id, qid, count(DISTINCT category) AS n FROM top JOIN collection_categories USING (doc_id)
+  WHERE rel >= 1 GROUP BY ALL),
+needed AS (
+  SELECT qid, count(DISTINCT category) AS n FROM judg JOIN collection_categories USING (doc_id) WHERE rel >= 1 GROUP BY qid)
+SELECT e.run_id, e.qid, 'diversity_10' AS measure,
+       CAST(CASE WHEN d.n > 0 THEN coalesce(m.n / d.n, 0) ELSE 0 END AS DOUBLE) AS value
+FROM evaluated e LEFT JOIN met m USING (run_id, qid) LEFT JOIN needed d ON d.qid = e.qid
+"""

@@ -22,6 +22,7 @@ TABLE_COLUMNS = {
     "topic_lines": ["line_no", "line"],
     "search_judgments": ["qid", "iter", "doc_id", "rel"],
     "search_aspects": ["qid", "doc_id", "aspect"],
+    "search_submissions": ["run_id", "qid", "reformulated_query", "doc_id", "rank", "score"],
     "rec_topics": ["qid", "query_asin", "description", "product_title"],
     "rec_judgments": ["qid", "iter", "asin", "code"],
     "run_rows": ["run_id", "qid", "iter", "doc_id", "rank", "score"],

@@ -1,5 +1,10 @@
+import math
+import re
+
+import duckdb
 import pytest
 
+from shelfrank.functions.text import ENGLISH_STOP_WORDS, english_stem
 from shelfrank.operators import evaluation as ev
 from shelfrank.operators import retrieval as rt
 from shelfrank.plans import search as ps
@@ -21,6 +26,10 @@ CASES = [
     (ps.best_reformulation, ps.BEST_REFORMULATION_SQL),
     (ps.search_baseline, ps.SEARCH_BASELINE_SQL),
     (ps.hard_queries, ps.HARD_QUERIES_SQL),
+    (ps.product_coverage, ps.PRODUCT_COVERAGE_SQL),
+    (ps.category_diversity, ps.CATEGORY_DIVERSITY_SQL),
+    (ps.search_run_scoring, ps.SEARCH_RUN_SCORING_SQL),
+    (ps.reformulation_limits, ps.REFORMULATION_LIMITS_SQL),
 ]
 
 
@@ -31,13 +40,41 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
-def test_coverage_and_diversity_of_made_up_lists(spark):
-    hits = spark.createDataFrame([("r", "q", "a", 1), ("r", "q", "b", 2), ("r", "q", "c", 3)],
-                                 "run_id string, qid string, doc_id string, rank int")
-    aspects = spark.createDataFrame([("q", "a", "warm"), ("q", "a", "warm"), ("q", "c", "dry"), ("q", "z", "light")],
-                                    "qid string, doc_id string, aspect string")
-    values = [ev.product_coverage(hits, aspects, k).first().value for k in (2, 3)]
-    assert values == pytest.approx([1 / 3, 2 / 3])
+def english(text):
+    """The text's English terms by plain string handling, joined by blanks."""
+    words = re.findall(r"[^\W_]+", re.sub(r"(?<=[^\W_])['\u2019]s(?![^\W_])", "", text.lower()))
+    return " ".join(english_stem(w) for w in words if w not in ENGLISH_STOP_WORDS)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_english_baseline_equals_plain_one_over_stems(spark, request, which, tmp_out):
+    """Searching stemmed texts with the plain analyser is the English search of the original ones."""
+    source = request.getfixturevalue(which)
+    con = duckdb.connect()
+    con.create_function("english", english, [str], str)
+    con.execute(f"""COPY (SELECT doc_id, '' AS title, english(coalesce(title, '') || ' ' || contents) AS contents
+                          FROM '{source}/collection_docs.parquet') TO '{tmp_out}/collection_docs.parquet'""")
+    con.execute(f"""COPY (SELECT qid AS line_no, qid || chr(9) || english(query) || ' .' AS line
+                          FROM ({ps.SEARCH_TOPICS_SQL.replace("topic_lines", f"'{source}/topic_lines.parquet'")}))
+                    TO '{tmp_out}/topic_lines.parquet'""")
+    con.execute(f"COPY (FROM '{source}/search_judgments.parquet') TO '{tmp_out}/search_judgments.parquet'")
+    found = ps.analyser_comparison(spark, source)
+    assert_same_rows(found.selectExpr("measure", "plain AS value"), source, ps.SEARCH_BASELINE_SQL)
+    assert_same_rows(found.selectExpr("measure", "english AS value"), tmp_out, ps.SEARCH_BASELINE_SQL)
+
+
+def test_values_of_one_hand_worked_list(spark):
+    run = spark.createDataFrame([("r", "q", d, s) for d, s in [("a", 9.0), ("b", 8.0), ("c", 7.0), ("d", None), ("b", 1.0)]],
+                                "run_id string, qid string, doc_id string, score double")
+    judgments = spark.createDataFrame([("q", "a", -1), ("q", "b", 3), ("q", "c", 0), ("q", "d", 1), ("q", "e", 1)],
+                                      "qid string, doc_id string, rel int")
+    wanted = [ev.ndcg(3), ev.recall(3), ev.average_precision(), ev.essential_recall(), ev.task_completion_ndcg(2)]
+    row = ev.list_values(ev.judged_hits(run, judgments), judgments, wanted).first()
+    ideal = 3 + 1 / math.log2(3)
+    assert row.ndcg_cut_3 == pytest.approx(3 / math.log2(3) / (ideal + 0.5))
+    assert (row.recall_3, row.essential_recall_10) == pytest.approx((1 / 3, 1))
+    assert row.map == pytest.approx((1 / 2 + 2 / 4) / 3)
+    assert row.tc_ndcg_2 == pytest.approx(7 / math.log2(3) / (7 + 1 / math.log2(3)))
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
