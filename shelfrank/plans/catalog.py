@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import catalog as cat
 from shelfrank.session import job_dir
 from shelfrank.sources import files, sinks
+from shelfrank.sources.named_files import csv_field, write_lines_by_name
 from shelfrank.sources.tables import Tables
 
 
@@ -58,14 +59,16 @@ def assign_product_ids(spark: SparkSession, data_dir: str, out_dir: str | None =
 def read_source_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both source catalogs, all locales, exported to their exchange formats and read from there.
 
-    The labelled catalog is exchanged as Parquet, the market catalog as compressed CSV.
+    The labelled catalog is exchanged as Parquet, the market catalog as zstd-compressed CSV.
     """
     t, out_dir = Tables(spark, data_dir), out_dir or job_dir(spark, "read_source_catalogs")
     sinks.write_parquet(t.labeled_catalog, f"{out_dir}/labeled")
-    sinks.write_csv(t.market_catalog.select("id", "title", "desc", "brand", "locale"),
-                    f"{out_dir}/market", compression="gzip")
+    columns = ["id", "title", "desc", "brand", "locale"]
+    line = F.concat_ws(",", *[csv_field(F.col(c)) for c in columns])
+    write_lines_by_name(t.market_catalog.select(F.lit("market.csv.zst").alias("name"), line.alias("value")),
+                        f"{out_dir}/market", header=",".join(columns), compression="zstd")
     return cat.source_catalogs(spark.read.schema(t.labeled_catalog.schema).parquet(f"{out_dir}/labeled"),
-                               files.read_market_catalog(spark, f"{out_dir}/market"))
+                               files.read_zstd_csv(spark, f"{out_dir}/market", columns))
 
 
 def align_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from shelfrank.operators import retrieval as rt
 from shelfrank.plans.catalog import corpus_of
 from shelfrank.plans.search import index_collection
 from shelfrank.session import job_dir
-from shelfrank.sources import sinks
+from shelfrank.sources import files, sinks
+from shelfrank.sources.named_files import csv_field, write_lines_by_name
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.text_files import search_topics as parse_topics
 
@@ -124,12 +125,29 @@ def rec_run_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def run_file_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
-    """Write every run as six-column TSV (a folder of part files per run) and read it back."""
+    """Write every run as one six-column TSV file and read them back."""
     out_dir = out_dir or job_dir(spark, "run_file_roundtrip")
     sinks.write_run_files(Tables(spark, data_dir).run_rows, f"{out_dir}/runs")
     return sinks.read_run_files(spark, f"{out_dir}/runs")
 
 
+def read_rec_queries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recommendation topics, exported as a query file with and without a header row and parsed from there.
+
+    Raises ValueError if the two files do not give the same topics.
+    """
+    t, out_dir = Tables(spark, data_dir), out_dir or job_dir(spark, "read_rec_queries")
+    line = F.concat_ws("\t", *[csv_field(F.col(c), sep="\t") for c in t.rec_topics.columns])
+    lines = t.rec_topics.select(F.lit("queries.tsv").alias("name"), line.alias("value"), "qid")
+    parsed = []
+    for folder, header in [("with_header", "\t".join(files.TOPIC_HEADER)), ("without_header", None)]:
+        write_lines_by_name(lines, f"{out_dir}/{folder}", ("qid",), header)
+        parsed.append(files.read_rec_topics(spark, f"{out_dir}/{folder}/queries.tsv"))
+    if not parsed[0].exceptAll(parsed[1]).isEmpty() or parsed[0].count() != parsed[1].count():
+        raise ValueError("the query file reads differently with and without its header")
+    return parsed[0]
+
+
 def title_candidates(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     """Scored candidates (topic, asin, relation, score) for every recommendation topic.
 
@@ -338,3 +356,5 @@ rules AS (
   WHERE lo <> 1 OR hi <> n OR nd <> n OR rises > 0)
 SELECT DISTINCT run_id, qid, rule FROM rules
 """
+
+READ_REC_QUERIES_SQL = "SELECT qid, query_asin, description, product_title FROM rec_topics"

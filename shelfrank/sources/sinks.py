@@ -1,18 +1,17 @@
 """Writers and round-trip readers for the jobs' outputs.
 
 Every writer replaces its target (``overwrite``), so a job rerun after a stop never
-appends to a half-written result. Named page files are written from the executors
-with write-then-rename, so each file appears whole or not at all.
+appends to a half-written result. Files with names of their own are written by
+``named_files``.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.sources.named_files import write_lines_by_name
+
 RUN_COLUMNS = ["qid", "iter", "doc_id", "rank", "score", "run_id"]
 
 
@@ -53,23 +52,17 @@ def write_tsv_lines(df: DataFrame, path: str, columns: list[str], order_by: list
 
 
 def write_run_files(run: DataFrame, path: str) -> None:
-    """Six-column TSV lines (qid, iter, doc_id, rank, score, run_id) under ``run=<run_id>/``.
+    """One file per run of six tab-separated fields (qid, iter, doc_id, rank, score, run_id), ordered by topic and rank.
 
-    Each run is a folder of part files written by the tasks that hold its rows, so no
-    run is gathered into one task; the part files together are the run file, and
-    inside each one lines are ordered by topic and rank. Scores are written with
-    Java's shortest round-trip form; a NULL score is empty.
+    Scores are written with Java's shortest round-trip form; a NULL score is empty.
     """
     line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in RUN_COLUMNS])
-    (run.select(line.alias("value"), F.col("run_id").alias("run"), "qid", "rank")
-     .sortWithinPartitions("run", "qid", "rank")
-     .select("value", "run")
-     .write.mode("overwrite").partitionBy("run").text(path))
+    write_lines_by_name(run.select(F.col("run_id").alias("name"), line.alias("value"), "qid", "rank"), path, ("qid", "rank"))
 
 
 def read_run_files(spark: SparkSession, path: str) -> DataFrame:
     """Read six-column run TSV files (any folder layout) into run rows."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
     f = F.split(F.col("value"), "\t", 6)
     rows = lines.where(F.col("value") != "").select(f.alias("f"))
     def empty_null(c):
@@ -79,40 +72,3 @@ def read_run_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("f")[5].alias("run_id"), F.col("f")[0].alias("qid"), F.col("f")[1].alias("iter"),
         F.col("f")[2].alias("doc_id"), F.col("f")[3].cast("int").alias("rank"),
         empty_null(F.col("f")[4]).cast("double").alias("score"))
-
-
-def _arrow_uri(path: str) -> str:
-    """Spark writes local URIs as ``file:/x``; Arrow wants ``file:///x`` or a plain path."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    return path
-
-
-def write_named_files(pages: DataFrame, root: str, name_col: str = "page_id",
-                      body_col: str = "markdown") -> None:
-    """Write each row's body to ``<root>/<name>`` from the executors.
-
-    A file is first written under a unique temporary name beside its target and then
-    renamed, so readers never see part of a page. Pages whose file already exists are
-    skipped, which makes a rerun after a stop finish only the missing ones.
-    """
-    root = root.rstrip("/")
-
-    def write_partition(rows):
-        from pyarrow import fs as pafs
-        filesystem, base = pafs.FileSystem.from_uri(_arrow_uri(root))
-        made = set()
-        for row in rows:
-            target = f"{base}/{row[name_col]}"
-            if filesystem.get_file_info(target).type != pafs.FileType.NotFound:
-                continue
-            parent = os.path.dirname(target)
-            if parent not in made:
-                filesystem.create_dir(parent, recursive=True)
-                made.add(parent)
-            tmp = f"{target}.tmp-{uuid.uuid4().hex}"
-            with filesystem.open_output_stream(tmp) as out:
-                out.write((row[body_col] or "").encode("utf-8"))
-            filesystem.move(tmp, target)
-
-    pages.select(name_col, body_col).foreachPartition(write_partition)

@@ -6,7 +6,11 @@ from collections import Counter
 
 import duckdb
 
+from shelfrank.plans.catalog import read_source_catalogs
+from shelfrank.plans.recommendation import read_rec_queries
+from shelfrank.plans.screening import union_ratings
 from shelfrank.sources import files
+from shelfrank.sources.named_files import file_name, write_lines_by_name
 
 
 def _rows(data_dir, sql):
@@ -120,3 +124,59 @@ def test_qrels_and_report_files(spark, sf001, tmp_out):
     want = Counter(tuple(r)[1:] for r in run_metric_lines(spark, sf001).collect())
     got = Counter(tuple(r)[1:] for r in files.read_run_metrics(spark, folder).collect())
     assert got == want
+
+
+# Made-up values that a careless reader or writer changes.
+ODD_TEXTS = ["", " a ", 'say "hi"', "a,b\tc", "two\nlines\r\nmore\r", "back\\slash\\", "007", "null", "NaN", "é", '"', "#x"]
+
+
+def test_one_file_per_name(spark, tmp_out):
+    names = ["a", "b/c%", "_hidden", ".x", "é ü"]
+    rows = [(names[i % 5], f"line {i}", i) for i in range(3000)] + [("a", "last", 9999)]
+    lines = spark.createDataFrame(rows, "name string, value string, at int").repartition(7)
+    for compression, opened in [(None, open), ("gzip", gzip.open)]:
+        root = os.path.join(tmp_out, str(compression))
+        for _ in range(2):      # a rerun replaces the files
+            write_lines_by_name(lines, root, ("at",), "head", compression)
+        assert os.listdir(os.path.dirname(root)).count(str(compression)) == 1
+        assert len(os.listdir(root)) == 5 and not any("staging" in f for f in os.listdir(tmp_out))
+        for name in names:
+            with opened(os.path.join(root, file_name(name)), "rt", encoding="utf-8") as fh:
+                assert fh.read().split("\n") == ["head", *[v for n, v, _ in rows if n == name], ""]
+    write_lines_by_name(lines.limit(0), os.path.join(tmp_out, "none"))
+    assert os.listdir(os.path.join(tmp_out, "none")) == []
+
+
+def _table(spark, folder, name, rows, schema):
+    os.makedirs(folder, exist_ok=True)
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_union_ratings_keeps_odd_values(spark, tmp_out):
+    rows = [(u, p, r, t, f"{c}.csv.gz") for u, p in zip(ODD_TEXTS, reversed(ODD_TEXTS)) for c in ("A b+1%", "C", "D")
+            for r, t in [(0.1 + 0.2, 5), (None, None), (1e-300, -1), (float("inf"), 2**60)]]
+    _table(spark, tmp_out, "item_ratings", rows * 2,
+           "user_id string, parent_asin string, rating double, timestamp bigint, source_file string")
+    assert Counter(map(tuple, union_ratings(spark, tmp_out).collect())) == Counter(rows * 2)
+    some = union_ratings(spark, tmp_out, ["A b+1%", "D", "unknown"]).collect()
+    assert Counter(map(tuple, some)) == Counter(r for r in rows * 2 if r[4] != "C.csv.gz")
+
+
+def test_query_files_keep_odd_values(spark, tmp_out):
+    header = tuple(files.TOPIC_HEADER)
+    rows = [(f"0{i}", a, b, a + b) for i, (a, b) in enumerate(zip(ODD_TEXTS, reversed(ODD_TEXTS)))]
+    rows += [header, ("", "", "", "")]
+    _table(spark, tmp_out, "rec_topics", rows, "qid string, query_asin string, description string, product_title string")
+    assert Counter(map(tuple, read_rec_queries(spark, tmp_out).collect())) == Counter(rows)
+
+
+def test_source_catalogs_keep_odd_values(spark, tmp_out):
+    texts = [None, *ODD_TEXTS, "long " * 500_000]
+    market = [(a, b, a, b, "US") for a, b in zip(texts, reversed(texts))]
+    _table(spark, tmp_out, "market_catalog", market, "id string, title string, `desc` string, brand string, locale string")
+    _table(spark, tmp_out, "labeled_catalog", [], "product_id string, product_title string, product_description string, "
+           "product_bullet_point string, product_brand string, product_locale string")
+    got = read_source_catalogs(spark, tmp_out, f"{tmp_out}/out").select("id", "title", "desc", "brand", "locale").collect()
+    assert Counter(map(tuple, got)) == Counter(market)
+    with open(f"{tmp_out}/out/market/market.csv.zst", "rb") as fh:
+        assert fh.read(4) == b"\x28\xb5\x2f\xfd"      # how zstd data begins
