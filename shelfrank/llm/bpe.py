@@ -17,10 +17,9 @@ from __future__ import annotations
 import base64
 import codecs
 import re
+import uuid
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache
 from itertools import accumulate, chain, islice
 from operator import getitem
 
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.llm.texts import map_texts
+from shelfrank.llm.texts import Kept, map_texts
 
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # How the vocabulary's texts are split before merging.
@@ -101,7 +100,7 @@ class Transducer:
         """Whether the token stays as it is right after the token before it."""
         pair = before, token
         if pair not in self._neighbours:
-            if len(self._neighbours) > 10 * self.max_states:
+            if len(self._neighbours) > 2 * self.max_states:
                 self._neighbours.clear()
             own = [token] if before is None else [before, token]
             self._neighbours[pair] = self.merge(b"".join([self.tokens[t] for t in own])) == own
@@ -173,17 +172,6 @@ class Encoder(dict):
         return list(chain.from_iterable(map(self.__getitem__, STRETCH.findall(text or ""))))
 
 
-@dataclass(eq=False)
-class Vocabulary:
-    ranks: dict[bytes, int]
-
-
-@lru_cache(1)
-def worker_encoder(vocabulary: Vocabulary) -> Encoder:
-    """One encoder for all tasks of a Python worker, so that what it has learned stays in use."""
-    return Encoder(vocabulary.ranks)
-
-
 def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], portion: int = 4096) -> Iterator[str]:
     """Text of a stream of token ids, portion by portion; invalid bytes become U+FFFD."""
     decoder, held = codecs.getincrementaldecoder("utf-8")("replace"), []
@@ -201,10 +189,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
 
     With ``decode``, ``decoded`` has the text that the ids stand for, for a round trip.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
+    shared, kept = docs.sparkSession.sparkContext.broadcast(ranks), f"encoder {uuid.uuid4()}"
 
     def start():
-        encoder = worker_encoder(shared.value)
+        # One encoder for all tasks of a worker, so that what it has learned stays in use.
+        encoder = Kept.get(kept, lambda: Encoder(shared.value))
         tokens = encoder.transducer.tokens
 
         def encode(texts: pa.Array) -> list[pa.Array]:
@@ -220,7 +209,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
         return encode
 
     added = "ids array<int>, decoded string" if decode else "ids array<int>"
-    return map_texts(docs, [id_col], text_col, added, start)
+    return map_texts(docs, [id_col], text_col, added, start, kept)
 
 
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
