@@ -74,10 +74,10 @@ def test_stream_pair_deltas_unchanged_by_splitting(spark):
     # Made-up counts: user u1 is large in both the batch and the earlier counts.
     batch = spark.createDataFrame(
         [("u1", p, 1) for p in range(1, 8)] + [("u2", 3, 2), ("u3", 9, 1)],
-        "user_id string, prod_id bigint, b bigint")
+        "user_id string, asin bigint, b bigint")
     earlier = spark.createDataFrame(
         [("u1", p, 2) for p in range(5, 12)] + [("u2", 4, 1), ("u4", 1, 3)],
-        "user_id string, prod_id bigint, old bigint")
+        "user_id string, asin bigint, old bigint")
     plain = _rows(pair_deltas(batch, earlier, block_rows=1_000_000))
     split = _rows(pair_deltas(batch, earlier, block_rows=2))
     assert plain == split
