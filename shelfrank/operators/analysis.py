@@ -17,10 +17,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.statistics import t_test_p_value
 from shelfrank.functions.text import drop_last_char
 
 PIVOT_METRICS = ["PoolNDCG_10", "agreement", "nDCG_10", "diversity"]
 NDCG_METRICS = ("PoolNDCG_10", "nDCG_10")
+SAME_DIFFERENCE = 1e-9     # differences of two teams this close together are taken for equal
 BOOTSTRAP_SAMPLES = 4000
 BOOTSTRAP_SEED = 20250
 JUDGMENT_CODES = ["C0", "C1", "C2", "S0", "S1", "S2", "NR", "UA"]
@@ -66,6 +68,30 @@ def ndcg_by_category(selected: DataFrame, topics: DataFrame, products: DataFrame
                     F.col("value").alias("NDCG")))
 
 
+def compare_systems(metric_lines: DataFrame) -> DataFrame:
+    """Every two teams' values compared query by query, per metric and version.
+
+    Only queries on which both teams have a finite value count. ``p_value`` is that of a
+    two-sided paired t-test; it is NULL for a single query and where all differences are equal.
+    A version's query has one value per team, so pairing the teams of a query stays small.
+    """
+    finite = ~F.isnan("value") & (F.abs("value") != float("inf"))
+    cells = (per_query_lines(metric_lines).where(F.col("metric").isin(PIVOT_METRICS))
+             .groupBy("metric", "version", "query", "team").agg(F.max("value").alias("value")).where(finite))
+    on = ["metric", "version", "query"]
+    side = lambda name: cells.select(*on, F.col("team").alias(f"team_{name}"), F.col("value").alias(f"value_{name}"))
+    diff = F.col("value_a") - F.col("value_b")
+    pairs = (side("a").join(side("b"), on).where("team_a < team_b")
+             .groupBy("metric", "version", "team_a", "team_b").agg(
+                 F.count("*").alias("n"), F.avg(diff).alias("mean_diff"), F.count_if(diff > 0).alias("higher_a"),
+                 F.count_if(diff < 0).alias("higher_b"), F.stddev_samp(diff).alias("_sd"),
+                 (F.max(diff) - F.min(diff)).alias("_spread")))
+    t = F.col("mean_diff") / (F.col("_sd") / F.sqrt("n"))
+    p_value = F.when((F.col("n") > 1) & (F.col("_spread") > SAME_DIFFERENCE), t_test_p_value(t, F.col("n") - 1))
+    return pairs.select("metric", "version", "team_a", "team_b", "n", "mean_diff", "higher_a", "higher_b",
+                        p_value.alias("p_value"))
+
+
 def poisson_weight(draw: Column) -> Column:
     """Value of a Poisson(1) variable for a uniform draw from 0 to 1."""
     limits = [sum(math.exp(-1) / math.factorial(i) for i in range(k + 1)) for k in range(16)]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import drop_last_char, last_char
+from shelfrank.operators.pairs import BLOCK_ROWS, group_pair_join
 from shelfrank.operators.taxonomy import path_levels
 
 LIST_SUFFIXES = ("R", "C", "S")
@@ -138,6 +139,16 @@ def pool_ndcg(lists: DataFrame, judged: DataFrame, k: int = LIST_DEPTH,
     return joined.select("run_id", "qid", value.cast("double").alias("value"))
 
 
+def gain_ndcg(lists: DataFrame, judged: DataFrame, topics: DataFrame, k: int = LIST_DEPTH) -> DataFrame:
+    """nDCG@k of every judged topic from the ``gain`` of its ranked products; 0 for topics without a list."""
+    ideal = _ideal(judged.select("topic", F.col("gain").cast("double").alias("g")), ["topic"], F.col("g"), k)
+    dcg = lists.where(F.col("rank") <= k).groupBy("qid").agg(
+        F.sum(F.col("gain") / F.log2(F.col("rank") + 1)).alias("dcg"))
+    value = F.when(F.col("idcg") > 0, F.coalesce("dcg", F.lit(0.0)) / F.col("idcg")).otherwise(0.0)
+    return (topics.select("qid").join(ideal.withColumnRenamed("topic", "qid"), "qid").join(dcg, "qid", "left")
+            .select("qid", value.alias("value")))
+
+
 def label_agreement(lists: DataFrame, judged: DataFrame) -> DataFrame:
     """Cohen's kappa of each R list's C/S labels against the assessors' code letters."""
     r = lists.where(F.col("list_type") == "R")
@@ -285,3 +296,29 @@ def recommendation_lists(scored: DataFrame, run_id: str, related_depth: int = R_
     return r.unionByName(cs).select(
         F.lit(run_id).alias("run_id"), "qid", "iter", F.col("asin").alias("doc_id"),
         F.col("rank").cast("int"), F.col("score").cast("double"))
+
+
+def corated_products(raters: DataFrame, queries: DataFrame, candidates: DataFrame, k: int = R_LIST_SIZE,
+                     block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ``k`` candidates that share most raters with each query product: (query_asin, rank, asin, n_shared, score).
+
+    ``raters`` is ``(user_id, asin)`` without repeated rows, as a stored table; ``queries`` and
+    ``candidates`` are distinct ``query_asin`` and ``asin`` values. ``score`` is the shared raters over
+    all users who rated either product. Ties go to the smaller asin.
+
+    Only raters of a query product are followed to their other products. Very active users are
+    split into blocks, and shared raters are added up before the shuffle.
+    """
+    known = raters.join(queries.withColumnRenamed("query_asin", "asin").union(candidates.select("asin")).distinct(),
+                        "asin", "left_semi")
+    n_raters = known.groupBy("asin").agg(F.count("*").alias("n"))
+    asked = raters.join(queries, raters["asin"] == queries["query_asin"]).select("user_id", "query_asin")
+    shared = (group_pair_join(asked, raters.join(candidates, "asin", "left_semi"), "user_id", block_rows)
+              .where("asin <> query_asin").groupBy("query_asin", "asin").agg(F.count("*").alias("n_shared")))
+    either = F.col("n_query") + F.col("n") - F.col("n_shared")
+    best = Window.partitionBy("query_asin").orderBy(F.col("score").desc(), "asin")
+    return (shared.join(n_raters, "asin")
+            .join(n_raters.select(F.col("asin").alias("query_asin"), F.col("n").alias("n_query")), "query_asin")
+            .withColumn("score", F.col("n_shared") / either)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_asin", "rank", "asin", "n_shared", "score"))

@@ -49,6 +49,11 @@ def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.metric_summary(an.select_metric(_lines(Tables(spark, data_dir))))
 
 
+def compare_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean difference, wins and significance for every two teams, per metric and version."""
+    return an.compare_systems(_lines(Tables(spark, data_dir)))
+
+
 def run_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole run-analysis job; returns the bootstrap summary read back from its table.
 
@@ -130,3 +135,15 @@ SELECT measure, team, CASE WHEN measure = 'Kappa' THEN NULL ELSE "Ranking" END A
        stddev_pop(value) AS sd
 FROM selected WHERE value IS NOT NULL GROUP BY ALL
 """
+
+# All but the p-value, for which the database has no distribution.
+COMPARE_SYSTEMS_SQL = METRIC_LINES_SQL + """,
+cells AS (
+  SELECT metric, version, query, team, max(value) AS value FROM metric_lines
+  WHERE query <> 'all' AND metric IN ('PoolNDCG_10', 'nDCG_10', 'agreement', 'diversity')
+  GROUP BY ALL HAVING isfinite(max(value)))
+SELECT a.metric, a.version, a.team AS team_a, b.team AS team_b, count(*) AS n, avg(a.value - b.value) AS mean_diff,
+       count(*) FILTER (WHERE a.value > b.value) AS higher_a, count(*) FILTER (WHERE a.value < b.value) AS higher_b
+FROM cells a JOIN cells b USING (metric, version, query) WHERE a.team < b.team
+GROUP BY a.metric, a.version, a.team, b.team
+"""

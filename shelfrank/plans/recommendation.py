@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import catalog as cat
 from shelfrank.operators import recommendation as rec
 from shelfrank.operators import retrieval as rt
-from shelfrank.plans.catalog import corpus_of
+from shelfrank.plans.catalog import CORPUS_SQL, corpus_of
 from shelfrank.plans.search import index_collection
 from shelfrank.session import job_dir
 from shelfrank.sources import files, sinks
@@ -188,6 +188,29 @@ def recommendation_lists(spark: SparkSession, data_dir: str, run_id: str = "bm25
     return rec.recommendation_lists(title_candidates(spark, t, out_dir), run_id)
 
 
+def corating_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per recommendation topic, the 100 corpus products that share most raters with its product.
+
+    Returns the lists with each product's judged gain. Writes ``raters`` (distinct users per product),
+    ``lists`` (the returned table) and ``ndcg`` (nDCG at 10 of every judged topic; 0 without a list)
+    under ``out_dir``.
+    """
+    out_dir = out_dir or job_dir(spark, "corating_baseline")
+    t = Tables(spark, data_dir)
+    sinks.write_parquet(t.item_ratings.select("user_id", F.col("parent_asin").alias("asin")).distinct(), f"{out_dir}/raters")
+    products = rec.corated_products(spark.read.parquet(f"{out_dir}/raters"), t.rec_topics.select("query_asin").distinct(),
+                                    cat.valid_product_ids(corpus_of(t)))
+    judged = _judged(t)
+    gains = judged.select(F.col("topic").alias("qid"), F.col("doc_id").alias("asin"), "gain")
+    lists = (t.rec_topics.select("qid", "query_asin").join(products, "query_asin").join(gains, ["qid", "asin"], "left")
+             .select("qid", F.col("rank").cast("int").alias("rank"), "asin", "n_shared", "score",
+                     F.coalesce("gain", F.lit(0)).cast("int").alias("gain")))
+    sinks.write_parquet(lists, f"{out_dir}/lists")
+    lists = spark.read.parquet(f"{out_dir}/lists")
+    sinks.write_parquet(rec.gain_ndcg(lists, judged, t.rec_topics), f"{out_dir}/ndcg")
+    return lists
+
+
 # Reference SQL (DuckDB, tables registered as views under their names). Tests compare
 # the Spark jobs above with these statements.
 LISTS_SQL = """
@@ -358,3 +381,33 @@ SELECT DISTINCT run_id, qid, rule FROM rules
 """
 
 READ_REC_QUERIES_SQL = "SELECT qid, query_asin, description, product_title FROM rec_topics"
+
+_CORATING_BASELINE = CORPUS_SQL + """,
+raters AS (SELECT DISTINCT parent_asin AS asin, user_id FROM item_ratings),
+sizes AS (SELECT asin, count(*) AS n FROM raters GROUP BY asin),
+shared AS (
+  SELECT q.asin AS query_asin, a.asin, count(*) AS n_shared
+  FROM raters q JOIN raters a USING (user_id)
+  WHERE q.asin IN (SELECT query_asin FROM rec_topics) AND a.asin IN (SELECT id FROM corpus) AND a.asin <> q.asin
+  GROUP BY ALL),
+ranked AS (
+  SELECT s.*, n_shared / (x.n + y.n - n_shared) AS score,
+         row_number() OVER (PARTITION BY query_asin ORDER BY n_shared / (x.n + y.n - n_shared) DESC, s.asin) AS rank
+  FROM shared s JOIN sizes x ON x.asin = s.asin JOIN sizes y ON y.asin = s.query_asin),
+gains AS (
+  SELECT qid, asin, max(CASE WHEN code IN ('NR', 'UA') THEN 0 ELSE CAST(right(code, 1) AS INTEGER) + 1 END) AS gain
+  FROM rec_judgments GROUP BY ALL),
+listed AS (
+  SELECT t.qid, CAST(rank AS INTEGER) AS rank, r.asin, n_shared, score, coalesce(gain, 0) AS gain
+  FROM rec_topics t JOIN ranked r USING (query_asin) LEFT JOIN gains g ON g.qid = t.qid AND g.asin = r.asin
+  WHERE rank <= 100)
+"""
+CORATING_BASELINE_SQL = _CORATING_BASELINE + "SELECT * FROM listed"
+CORATING_NDCG_SQL = _CORATING_BASELINE + """,
+ideal AS (
+  SELECT qid, sum(gain / log2(p + 1)) AS idcg
+  FROM (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY gain DESC) AS p FROM gains) WHERE p <= 10 GROUP BY qid)
+SELECT i.qid, CASE WHEN idcg > 0 THEN coalesce(sum(gain / log2(rank + 1)) FILTER (WHERE rank <= 10), 0) / idcg
+              ELSE 0 END AS value
+FROM ideal i LEFT JOIN listed l USING (qid) WHERE i.qid IN (SELECT qid FROM rec_topics) GROUP BY i.qid, idcg
+"""

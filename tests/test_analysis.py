@@ -60,3 +60,24 @@ def test_bootstrap_is_reproducible_and_sane(spark):
     b = an.bootstrap_summary(df, ["grp"]).collect()[0]
     assert a == b
     assert a.ci_low < a.mean < a.ci_high
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_compare_systems(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    found = pa.compare_systems(spark, data_dir)
+    assert_same_rows(found.drop("p_value"), data_dir, pa.COMPARE_SYSTEMS_SQL)
+
+
+def test_compare_made_up_systems(spark):
+    values = {"a": [0.5, 0.7, 0.9, 0.4], "b": [0.4, 0.7, 0.6, 0.2], "c": [0.4, 0.6, 0.8, 0.3], "d": [0.1]}
+    rows = [(i, team, "related", f"q{i}", "nDCG_10", v) for team, vs in values.items() for i, v in enumerate(vs)]
+    rows += [(99, "d", "related", "q1", "nDCG_10", math.nan), (99, "d", "related", "q2", "nDCG_10", None)]
+    lines = spark.createDataFrame(rows, "line_id long, team string, version string, query string, metric string, value double")
+    got = {r.team_a + r.team_b: r for r in an.compare_systems(lines).collect()}
+    assert len(got) == 6
+    ab = got["ab"]
+    # Differences 0.1, 0, 0.3, 0.2: mean 0.15, t = 0.15 / (0.129099 / 2) = 2.3238 with 3 degrees of freedom.
+    assert (ab.n, ab.higher_a, ab.higher_b) == (4, 3, 0)
+    assert (ab.mean_diff, ab.p_value) == (pytest.approx(0.15), pytest.approx(0.1027, abs=2e-4))
+    assert got["ac"].p_value is None and got["ad"].p_value is None and got["ad"].n == 1

@@ -67,3 +67,23 @@ def test_missing_score_does_not_hide_a_rise(spark):
     rec_topics = spark.createDataFrame([("z", "A")], "qid string, query_asin string")
     broken = rec.validate_runs(run, rec_topics, topics).collect()
     assert [(r.run_id, r.rule) for r in broken] == [("a", "rank_order")]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_corating_baseline(spark, request, which, tmp_out):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(pr.corating_baseline(spark, data_dir, tmp_out), data_dir, pr.CORATING_BASELINE_SQL)
+    assert_same_rows(spark.read.parquet(f"{tmp_out}/ndcg"), data_dir, pr.CORATING_NDCG_SQL)
+
+
+def test_corated_products_with_one_very_active_user(spark):
+    """Splitting users into blocks changes nothing, and equal scores go by product."""
+    rows = [("all", f"P{i:02}") for i in range(40)] + [("u1", "P00"), ("u1", "P07"), ("u2", "P01"), ("u2", "P02")]
+    raters = spark.createDataFrame(rows, "user_id string, asin string")
+    queries = spark.createDataFrame([("P00",), ("P01",), ("none",)], "query_asin string")
+    candidates = raters.select("asin").distinct().where("asin <> 'P03'")
+    plain, split = ([tuple(r) for r in rec.corated_products(raters, queries, candidates, 5, n).orderBy("query_asin", "rank").collect()]
+                    for n in (1000, 3))
+    assert plain == split
+    assert plain[:3] == [("P00", 1, "P07", 2, 1.0), ("P00", 2, "P04", 1, 0.5), ("P00", 3, "P05", 1, 0.5)]
+    assert len(plain) == 10
