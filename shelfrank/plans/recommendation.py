@@ -149,35 +149,48 @@ def read_rec_queries(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def title_candidates(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
-    """Scored candidates (topic, asin, relation, score) for every recommendation topic.
+    """Scored candidates (topic, asin, relation, score), enough for every topic's lists.
 
-    Every corpus product sharing a term with the topic product's title is a candidate,
-    scored by BM25 over the corpus titles and descriptions (the topic product itself
-    excluded). A candidate whose leaf category equals the topic product's is a
-    substitute (S), any other a complement (C). No depth is cut here: the list
-    builder's ranking windows keep the best per topic and relation.
+    Corpus products are scored by BM25 of the topic product's title over their titles and
+    descriptions. A product whose leaf category equals the topic product's is a substitute (S), any
+    other a complement (C); the topic product itself is no candidate.
+
+    Few pairs are scored in full. The related list and nearly all complements come from a top-k
+    search. Substitutes are searched only within the topic's leaf category. Only topics whose best
+    hits hold too few complements are scored against all products.
     """
     corpus = corpus_of(t).where(F.col("id").isNotNull())
     docs = corpus.select(F.col("id").alias("doc_id"), "title",
                          F.coalesce(F.col("desc"), F.lit("")).alias("contents")).distinct()
     index = index_collection(spark, docs, f"{out_dir}/title_index")
-    topics = t.rec_topics.select(F.col("qid").alias("topic"), "query_asin", "product_title")
-    hits = rt.bm25_scores(index, topics.select(F.col("topic").alias("qid"),
-                                              F.col("product_title").alias("query")))
-    leaf = cat.latest_products(t.product_meta).select(
-        "asin", F.try_element_at(F.col("cat_list"), F.lit(-1)).alias("leaf"))
-    topic_leaf = topics.join(leaf.withColumnRenamed("asin", "query_asin")
-                             .withColumnRenamed("leaf", "topic_leaf"), "query_asin", "left")
-    scored = (hits.withColumnRenamed("qid", "topic").withColumnRenamed("doc_id", "asin")
-              .join(topic_leaf.select("topic", "query_asin", "topic_leaf"), "topic")
-              .where(F.col("asin") != F.col("query_asin"))
-              .join(leaf, "asin", "left"))
-    relation = F.when(F.col("leaf").isNotNull() & (F.col("leaf") == F.col("topic_leaf")),
-                      F.lit("S")).otherwise(F.lit("C"))
-    # Scores are kept at the precision they are ranked by, so equal scores summed in
-    # another order tie exactly and the lists come out the same on every run.
-    return scored.select("topic", "asin", relation.alias("relation"),
-                         F.round("score", rt.SCORE_DECIMALS).alias("score"))
+    sinks.write_parquet(cat.latest_products(t.product_meta).select(
+        F.col("asin").alias("doc_id"), F.try_element_at(F.col("cat_list"), F.lit(-1)).alias("group")), f"{out_dir}/leaves")
+    leaves = spark.read.parquet(f"{out_dir}/leaves")
+    topics = (t.rec_topics.select("qid", F.col("product_title").alias("query"), "query_asin")
+              .join(leaves.withColumnRenamed("doc_id", "query_asin"), "query_asin", "left"))
+
+    def related(hits: DataFrame) -> DataFrame:
+        same = F.coalesce(F.col("group") == F.col("topic_group"), F.lit(False))
+        # Scores are kept at the precision they are ranked by, so equal scores summed in
+        # another order tie exactly and the lists come out the same on every run.
+        return (hits.join(topics.select("qid", "query_asin", F.col("group").alias("topic_group")), "qid")
+                .where("doc_id <> query_asin").join(leaves, "doc_id", "left")
+                .select(F.col("qid").alias("topic"), F.col("doc_id").alias("asin"),
+                        F.when(same, "S").otherwise("C").alias("relation"), F.round("score", rt.SCORE_DECIMALS).alias("score")))
+
+    # One hit more than the list holds, as the topic product may be among them.
+    depth = rec.R_LIST_SIZE + 1
+    sinks.write_parquet(rt.bm25_search(index, topics, depth), f"{out_dir}/best")
+    best = spark.read.parquet(f"{out_dir}/best")
+    found = related(best)
+    counts = best.groupBy("qid").count().where(F.col("count") >= depth)
+    complements = found.where("relation = 'C'").groupBy(F.col("topic").alias("qid")).agg(F.count("*").alias("n"))
+    short = counts.join(complements, "qid", "left").where(F.coalesce("n", F.lit(0)) < rec.CS_LIST_SIZE)
+    same_group = topics.where("group IS NOT NULL")
+    substitutes = rt.bm25_scores(index, same_group, doc_groups=leaves.join(same_group.select("group").distinct(), "group"))
+    everything = rt.bm25_scores(index, topics.join(short, "qid", "left_semi"))
+    return (found.unionByName(related(substitutes)).unionByName(related(everything))
+            .groupBy("topic", "asin", "relation").agg(F.max("score").alias("score")))
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str, run_id: str = "bm25-title",

@@ -1,7 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.operators import recommendation as rec
+from shelfrank.operators import retrieval as rt
 from shelfrank.plans import recommendation as pr
+from shelfrank.sources.tables import Tables
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -87,3 +90,27 @@ def test_corated_products_with_one_very_active_user(spark):
     assert plain == split
     assert plain[:3] == [("P00", 1, "P07", 2, 1.0), ("P00", 2, "P04", 1, 0.5), ("P00", 3, "P05", 1, 0.5)]
     assert len(plain) == 10
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_lists_equal_those_from_all_scored_pairs(spark, request, which, tmp_out, monkeypatch):
+    """Short related lists make many topics run out of complements among their best hits."""
+    data_dir = request.getfixturevalue(which)
+    monkeypatch.setattr(rec, "R_LIST_SIZE", 12)
+    t = Tables(spark, data_dir)
+    candidates = pr.title_candidates(spark, t, tmp_out)
+    found = rec.recommendation_lists(candidates, "x", 12)
+    leaves = {r.doc_id: r.group for r in spark.read.parquet(f"{tmp_out}/leaves").collect()}
+    topics = t.rec_topics.select("qid", "query_asin", F.col("product_title").alias("query"))
+    asked = {r.qid: r.query_asin for r in topics.collect()}
+    scores = rt.bm25_scores(rt.Index(spark, f"{tmp_out}/title_index"), topics).collect()
+    lists = {}
+    for r in scores:
+        own = asked[r.qid]
+        if r.doc_id != own:
+            relation = "S" if leaves.get(own) is not None and leaves.get(own) == leaves.get(r.doc_id) else "C"
+            for kind in ("R", relation):
+                lists.setdefault(r.qid + kind, []).append((-round(r.score, 9), r.doc_id))
+    expected = {(qid, i + 1, doc) for qid, hits in lists.items()
+                for i, (_, doc) in enumerate(sorted(hits)[:12 if qid.endswith("R") else 10])}
+    assert {(r.qid, r["rank"], r.doc_id) for r in found.collect()} == expected
