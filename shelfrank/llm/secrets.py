@@ -7,7 +7,9 @@ stretches are scanned. A layer that was seen before
 is not scanned again, so data that unpacks to itself comes to an end.
 
 Spans found in a layer are mapped back to every place where the layer occurs in the original
-text: exactly for escapes decoded in place, to the whole encoded run for base64, which may be wrapped into lines.
+text: character by character for escapes, which are decoded in place, and to the whole encoded
+run for base64, which may be wrapped into lines. A run is decoded from each of its first four
+characters, as it may follow a path or a name without a break.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import binascii
 import bz2
 import codecs
 import re
+import string
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
@@ -32,13 +35,20 @@ from shelfrank.llm.texts import map_texts
 KINDS = ("assign", "access", "hex")
 WINDOW = 1 << 22        # bytes unpacked at a time; memory stays at a few windows
 OVERLAP = 1 << 12       # repeated between windows, so that a secret on the seam is found
+LONGEST_RUN = 1 << 26   # of base64 inside unpacked data; longer ones are decoded in parts
 
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                      r"([A-Za-z0-9+/_.=-]+)", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+# One character each: the percent-encoded bytes of a character in UTF-8, or an escape.
+_ESCAPE = re.compile(r"%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|%[0-9A-Fa-f]{2}"
+                     r"|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+# The shortest secret has 14 bytes, a name of five letters, a sign and eight characters.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{19,}")
+BASE64_LETTERS = string.ascii_letters + string.digits + "+/_-"
+# How data packed with gzip, bzip2 or zlib begins in base64, right after a path.
+_PACKED = re.compile(r"(?<=[/_-])(?:H4sI|Qlpo|e[AFJN])")
 _BLANKS = re.compile(r"[\r\n\t\x20]+")
 _NEXT_LINE = re.compile(r"\r?\n[\t\x20]*+")
 _LAST_LINE = re.compile(r"\r?\n[\t\x20]*+(?!--)([A-Za-z0-9+/_-]++)=*+")
@@ -155,13 +165,32 @@ def wrapped_runs(text: str, runs: list[tuple[int, int]]) -> Iterator[tuple[int,
 def decode_runs(text: str) -> Iterator[tuple[bytes, int, int]]:
     """(data, start, end) of the base64 runs of a text, line by line and as wrapped blocks."""
     runs = [match.span() for match in _BASE64.finditer(text)]
-    for start, end in chain(runs, wrapped_runs(text, runs)):
-        run = _BLANKS.sub("", text[start:end]).replace("-", "+").replace("_", "/")
-        run = run[:-1] if len(run) % 4 == 1 else run      # one letter too many to be base64
-        try:
-            yield base64.b64decode(run + "=" * (-len(run) % 4)), start, end
-        except binascii.Error:
-            continue
+    for start, end in runs:
+        begins = {*range(start, start + 4), *(match.start() for match in _PACKED.finditer(text, start + 4, end))}
+        for begin in sorted(begins):
+            yield from _decoded(text[begin:end], begin, end)
+    for start, end in wrapped_runs(text, runs):
+        yield from _decoded(_BLANKS.sub("", text[start:end]), start, end)
+
+
+def _decoded(run: str, start: int, end: int) -> Iterator[tuple[bytes, int, int]]:
+    run = run.replace("-", "+").replace("_", "/")
+    run = run[:-1] if len(run) % 4 == 1 else run      # one letter too many to be base64
+    try:
+        yield base64.b64decode(run + "=" * (-len(run) % 4)), start, end
+    except binascii.Error:
+        return
+
+
+def _open_run(text: str) -> int:
+    """Characters of the base64 run that a text ends with."""
+    size = OVERLAP
+    while True:
+        part = text[-size:]
+        run = len(part) - len(part.rstrip(BASE64_LETTERS))
+        if run < len(part) or size >= len(text):
+            return run
+        size *= 8
 
 
 def readable(parts: Iterator[bytes]) -> Iterator[str]:
@@ -172,7 +201,9 @@ def readable(parts: Iterator[bytes]) -> Iterator[str]:
     decoder, tail = codecs.getincrementaldecoder("utf-8")("replace"), ""
     for part in parts:
         text = tail + decoder.decode(part)
-        tail = text[-OVERLAP:]
+        # A run of base64 that may go on is taken along from its beginning.
+        run = _open_run(text)
+        tail = text[-max(OVERLAP, run if run <= LONGEST_RUN else 0):]
         text = _COLOUR.sub("", text)
         yield "\n".join([text, *[wide.replace("\0", "") for wide in _WIDE.findall(text)]])
 

@@ -8,6 +8,7 @@ import random
 import re
 import tarfile
 import urllib.parse
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -153,6 +154,45 @@ def test_large_data_is_scanned_to_its_end():
     assert secrets.find_secrets(text)[1] == [(text.index(run), text.index(run) + len(run), "assign") for run in runs]
 
 
+def test_hidden_secrets_keep_their_places():
+    """Made-up secrets in random layers between random words: each is found where its layer stands."""
+    draw = random.Random(3)
+    run = lambda data: base64.b64encode(data).decode().rstrip("=")
+    layers = [
+        lambda s: run(s), lambda s: run(gzip.compress(s)), lambda s: run(bz2.compress(zlib.compress(s))), lambda s: run(run(s).encode()),
+        lambda s: "".join(f"%{b:02X}" for b in s), lambda s: "".join(f"\\u{ord(c):04x}" for c in s.decode()),
+    ]
+    for _ in range(60):
+        text, places = "", []
+        for _ in range(draw.randint(1, 6)):
+            text += " ".join(draw.choices(["and", "é", "see", "100%", "x/y"], k=draw.randint(1, 5))) + " "
+            secret = draw.choice(["token=", "secret: ", "api_key="]) + "".join(draw.choices("abcXYZ789", k=draw.randint(8, 12)))
+            text += draw.choice(["", "a/", "x/cb/", "dir/a1/"])
+            start = len(text)
+            text += draw.choice(layers)(secret.encode()) + " "
+            places.append((start, len(text) - 1))
+        spans = secrets.find_secrets(text)[1]
+        assert len(spans) == len(places), text
+        # A run may begin up to three characters before, within a path.
+        assert all(end == last and first - 12 <= start <= first for (start, end, _), (first, last) in zip(spans, places)), text
+
+
+def test_each_escape_has_its_own_place():
+    plain = "é token=abcd1234, password=hunter22"
+    text = "".join(f"%{b:02X}" for b in plain.encode())
+    at = lambda i: 3 * len(plain[:i].encode())
+    assert secrets.find_secrets(text)[1] == [(at(2), at(16), "assign"), (at(18), at(35), "assign")]
+
+
+def test_run_across_portions():
+    """Compressed data in base64 that begins in one unpacked portion and ends in the next."""
+    noise = random.Random(1).randbytes(30_000)
+    inner = base64.b64encode(gzip.compress(noise + SECRET.encode())).decode()
+    filler = "a b " * ((secrets.WINDOW - 20_000) // 4)
+    run = base64.b64encode(gzip.compress((filler + inner).encode())).decode().rstrip("=")
+    assert secrets.find_secrets(run)[1] == [(0, len(run), "assign")]
+
+
 def test_secret_table(spark, texts):
     rows = secrets.secret_spans(texts([SECRET, None, "", SECRET]).withColumn("base", F.lit("clash"))).collect()
     assert [len(r.base) for r in sorted(rows)] == [1, 0, 0, 1]
