@@ -135,7 +135,10 @@ def mix_sources(docs: DataFrame, plan: MixingPlan, keep: list[str]) -> DataFrame
     A null source is a source of its own. Null and empty texts have no words and are taken as
     the order has it. Rows with equal ids draw the same number and are taken alike.
     """
-    rank = pareto_rank(uniform(F.col(plan.id_col), plan.seed), F.col("_part"))
-    return plan.join(docs, plan.source_col).select(
-        *[docs[name] for name in keep], "source_size", "target",
+    # Renamed, as the documents may have columns named like those of the plan.
+    kept = docs.select(*[F.col(name).alias(f"_keep_{i}") for i, name in enumerate(keep)],
+                       F.col(plan.id_col).alias("_id"), F.col(plan.source_col).alias("_source"))
+    rank = pareto_rank(uniform(F.col("_id"), plan.seed), F.col("_part"))
+    return plan.join(kept, "_source").select(
+        *[F.col(f"_keep_{i}").alias(name) for i, name in enumerate(keep)], "source_size", "target",
         (F.col("_whole") + ((F.col("_part") > 0) & (rank <= F.col("_cut"))).cast("int")).alias("copies"))

@@ -65,7 +65,8 @@ def expected_targets(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
 
 def test_mix_meets_targets(spark, texts):
     values = [" ".join(["w"] * (1 + i % 37)) for i in range(4000)] + [None, "", " \t\n"]
-    docs = texts(values, sources=("b", "a", None, "Z", "é", "a", "a", "a")).withColumn("copies", F.lit("clash"))
+    docs = texts(values, sources=("b", "a", None, "Z", "é", "a", "a", "a"))
+    docs = docs.withColumns({name: F.lit("clash") for name in ("copies", "target", "source_size", "_part", "_id")})
     plan = mixing.mixing_plan(docs)
     sized = docs.withColumn("size", mixing.word_count(F.col("text")))
     rows = mixing.mix_sources(sized, plan, ["doc_id", "source", "size"]).collect()
