@@ -109,8 +109,8 @@ def with_run_means(per_list: DataFrame) -> DataFrame:
 def rec_run_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole recommendation evaluation: validation report, then every list's scores.
 
-    Writes under ``out_dir``: ``invalid_runs`` (the rule report) and ``list_metrics``
-    (the returned table, Parquet).
+    Writes under ``out_dir``: ``invalid_runs`` (the rule report), ``lists``, ``list_scores`` and
+    ``list_metrics`` (the returned table, Parquet).
     """
     out_dir = out_dir or job_dir(spark, "rec_run_scoring")
     t = Tables(spark, data_dir)
@@ -118,8 +118,9 @@ def rec_run_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sinks.write_parquet(report, f"{out_dir}/invalid_runs")
     sinks.write_parquet(rec.rec_lists(t.run_rows, t.rec_topics), f"{out_dir}/lists")
     lists = spark.read.parquet(f"{out_dir}/lists")
-    scores = with_run_means(list_metrics(lists, _judged(t), _listed_products(t, lists)))
-    sinks.write_parquet(scores, f"{out_dir}/list_metrics")
+    # The means are taken from the stored scores, so no list is scored twice.
+    sinks.write_parquet(list_metrics(lists, _judged(t), _listed_products(t, lists)), f"{out_dir}/list_scores")
+    sinks.write_parquet(with_run_means(spark.read.parquet(f"{out_dir}/list_scores")), f"{out_dir}/list_metrics")
     return spark.read.parquet(f"{out_dir}/list_metrics")
 
 

@@ -18,8 +18,7 @@ def _usable(t: Tables) -> DataFrame:
 
 
 def _items(t: Tables, min_c: int = tr.MIN_COMPLEMENTS, min_s: int = tr.MIN_SUBSTITUTES):
-    usable = _usable(t)
-    return usable, tr.training_items(tr.relationship_counts(usable), min_c, min_s)
+    return tr.training_items(tr.relationship_counts(_usable(t)), min_c, min_s)
 
 
 def valid_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +43,13 @@ def relationship_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_items(spark: SparkSession, data_dir: str, min_c: int = tr.MIN_COMPLEMENTS,
                    min_s: int = tr.MIN_SUBSTITUTES) -> DataFrame:
-    return _items(Tables(spark, data_dir), min_c, min_s)[1]
+    return _items(Tables(spark, data_dir), min_c, min_s)
 
 
 def training_queries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training topics, also written to ``<out_dir>/queries.tsv.gz`` as lines without a header."""
     checkpoint_dir(spark)
-    queries = tr.training_queries(_items(Tables(spark, data_dir))[1]).checkpoint()
+    queries = tr.training_queries(_items(Tables(spark, data_dir))).checkpoint()
     sinks.write_tsv_lines(queries, f"{out_dir or job_dir(spark, 'training_queries')}/queries.tsv.gz",
                           ["qno", "ref_asin"], ["sort_key"])
     return queries
@@ -59,9 +58,12 @@ def training_queries(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def training_qrels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training judgments, also written to ``<out_dir>/qrels.tsv.gz`` as lines without a header."""
     checkpoint_dir(spark)
-    usable, items = _items(Tables(spark, data_dir))
-    qrels = tr.training_qrels(items, usable).checkpoint()
-    sinks.write_tsv_lines(qrels, f"{out_dir or job_dir(spark, 'training_qrels')}/qrels.tsv.gz",
+    out_dir = out_dir or job_dir(spark, "training_qrels")
+    # Stored, as they come from the whole corpus curation and are read for the items and the edges.
+    sinks.write_parquet(_usable(Tables(spark, data_dir)), f"{out_dir}/usable_examples")
+    usable = spark.read.parquet(f"{out_dir}/usable_examples")
+    qrels = tr.training_qrels(tr.training_items(tr.relationship_counts(usable)), usable).checkpoint()
+    sinks.write_tsv_lines(qrels, f"{out_dir}/qrels.tsv.gz",
                           ["qno", "iter", "tgt_asin", "rel"], tr.TRAINING_QRELS_FILE_ORDER)
     return qrels.select("qno", "iter", "tgt_asin", "rel")
 
