@@ -109,19 +109,7 @@ def _with_corpus(sql: str) -> str:
 USABLE_SQL = """,
 usable AS (
   SELECT * FROM query_examples
-  WHERE product_locale = 'us' AND product_id IN (SELECT id FROM corpus WHERE id IS NOT NULL)),
-edges AS (
-  SELECT a.product_id AS ref_asin, b.product_id AS tgt_asin,
-         CASE WHEN b.esci_label = 'E' THEN 'S' ELSE b.esci_label END AS rel_type
-  FROM usable a JOIN usable b ON a.query_id = b.query_id
-  WHERE a.esci_label = 'E' AND a.product_id <> b.product_id),
-counts AS (
-  SELECT ref_asin, count_if(rel_type = 'I') AS I, count_if(rel_type = 'S') AS S,
-         count_if(rel_type = 'C') AS C
-  FROM edges GROUP BY ref_asin),
-items AS (
-  SELECT row_number() OVER (ORDER BY ref_asin) AS q_id, ref_asin, C, S, I
-  FROM counts WHERE C >= 5 AND S >= 5)
+  WHERE product_locale = 'us' AND product_id IN (SELECT id FROM corpus WHERE id IS NOT NULL))
 """
 
 VALID_PRODUCT_IDS_SQL = _with_corpus(
@@ -133,16 +121,3 @@ SELECT query_id, query,
        nullif(count_if(esci_label = 'I'), 0) AS I, nullif(count_if(esci_label = 'S'), 0) AS S
 FROM usable GROUP BY query_id, query
 """)
-MINE_RELATIONSHIPS_SQL = _with_corpus(USABLE_SQL + "SELECT * FROM edges")
-RELATIONSHIP_COUNTS_SQL = _with_corpus(USABLE_SQL + "SELECT ref_asin, I, S, C FROM counts")
-TRAINING_ITEMS_SQL = _with_corpus(USABLE_SQL + "SELECT * FROM items")
-TRAINING_QUERIES_SQL = _with_corpus(USABLE_SQL + """
-SELECT qno, ref_asin, row_number() OVER (ORDER BY q_id, o) AS sort_key FROM (
-  SELECT DISTINCT i.q_id || e.rel_type AS qno, i.ref_asin, i.q_id,
-         CASE e.rel_type WHEN 'S' THEN 0 ELSE 1 END AS o
-  FROM items i JOIN edges e USING (ref_asin) WHERE e.rel_type IN ('C', 'S'))
-""")
-TRAINING_QRELS_SQL = _with_corpus(USABLE_SQL + """
-SELECT i.q_id || t.s AS qno, 0 AS iter, e.tgt_asin, CASE WHEN e.rel_type = t.s THEN 1 ELSE 0 END AS rel
-FROM items i JOIN edges e USING (ref_asin) CROSS JOIN (VALUES ('C'), ('S')) t(s)
-""")

@@ -1,22 +1,18 @@
-import gzip
 import glob
+import gzip
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import training as tr
 from shelfrank.plans import training as pt
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
     (pt.valid_product_ids, pt.VALID_PRODUCT_IDS_SQL),
     (pt.usable_examples, pt.USABLE_EXAMPLES_SQL),
     (pt.query_label_counts, pt.QUERY_LABEL_COUNTS_SQL),
-    (pt.mine_relationships, pt.MINE_RELATIONSHIPS_SQL),
-    (pt.relationship_counts, pt.RELATIONSHIP_COUNTS_SQL),
-    (pt.training_items, pt.TRAINING_ITEMS_SQL),
-    (pt.training_queries, pt.TRAINING_QUERIES_SQL),
-    (pt.training_qrels, pt.TRAINING_QRELS_SQL),
 ]
 
 
@@ -27,6 +23,59 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
+def related(rows):
+    """(product, other product, relation) of usable examples, query by query, with repeats."""
+    queries, found = defaultdict(list), Counter()
+    for row in rows:
+        queries[row["query_id"]].append((row["product_id"], row["esci_label"]))
+    for members in queries.values():
+        for exact in (product for product, label in members if label == "E"):
+            found.update((exact, other, "S" if label == "E" else label) for other, label in members if other != exact)
+    return found
+
+
+def chosen(relations, least):
+    """Numbered products with at least ``least`` complements and substitutes: (number, product, C, S, I)."""
+    sizes = defaultdict(Counter)
+    for (product, _, relation), n in relations.items():
+        sizes[product][relation] += n
+    enough = sorted(p for p, n in sizes.items() if min(n["C"], n["S"]) >= least)
+    return [(i + 1, p, sizes[p]["C"], sizes[p]["S"], sizes[p]["I"]) for i, p in enumerate(enough)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("least", [1, 5])
+def test_training_data_matches_plain_version(spark, request, which, least):
+    data_dir = request.getfixturevalue(which)
+    cols, rows = duckdb_rows(data_dir, pt.USABLE_EXAMPLES_SQL)
+    relations = related(dict(zip(cols, row)) for row in rows)
+    items = chosen(relations, least)
+    assert items or (which, least) == ("sf001", 5)
+    usable = pt.usable_examples(spark, data_dir).cache()
+    found = tr.training_items(tr.relationship_counts(usable), least, least).select("q_id", "ref_asin", "C", "S", "I").cache()
+    assert sorted(map(tuple, found.collect())) == items
+    queries = [tuple(r) for r in tr.training_queries(found).orderBy("sort_key").select("qno", "ref_asin").collect()]
+    assert queries == [(f"{n}{t}", p) for n, p, *_ in items for t in "SC"]
+    number = {p: n for n, p, *_ in items}
+    judged = Counter()
+    for (product, other, relation), times in relations.items():
+        for topic in "CS" if product in number else "":
+            judged[f"{number[product]}{topic}", 0, other, int(relation == topic)] += times
+    qrels = tr.training_qrels(found, usable).select("qno", "iter", "tgt_asin", "rel")
+    assert Counter(map(tuple, qrels.collect())) == judged
+
+
+def test_mined_jobs_match_plain_version(spark, odd):
+    cols, rows = duckdb_rows(odd, pt.USABLE_EXAMPLES_SQL)
+    relations = related(dict(zip(cols, row)) for row in rows)
+    assert Counter(map(tuple, pt.mine_relationships(spark, odd).collect())) == relations
+    items = chosen(relations, 5)
+    assert [tuple(r) for r in pt.training_items(spark, odd).select("q_id", "ref_asin", "C", "S", "I").collect()] == items
+    assert pt.training_queries(spark, odd).count() == 2 * len(items)
+    number = {p for _, p, *_ in items}
+    assert pt.training_qrels(spark, odd).count() == 2 * sum(n for (p, *_), n in relations.items() if p in number)
+
+
 def _worked_example(spark):
     rows = [(1, "p1", "E"), (1, "p2", "E"), (1, "p3", "S"), (1, "p4", "C"), (1, "p5", "I"),
             (2, "p1", "E"), (2, "p4", "S")]
