@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from hashlib import sha256
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
