@@ -88,3 +88,29 @@ def test_two_phase_search_is_exact(spark, request, which, frequent_df, tmp_out):
     topics = ps.search_topics(spark, data_dir, tmp_out)
     run = rt.bm25_search(index, topics, frequent_df=frequent_df)
     assert_same_rows(run, data_dir, ps.BM25_SEARCH_SQL)
+
+
+def test_search_stores_no_pairs_of_topics_and_documents(spark, tmp_out):
+    """A word that all documents and topics share leaves only each topic's best documents."""
+    docs = spark.range(3000).selectExpr("concat('d', id) doc_id", "'the' title", "concat('w', id % 50, repeat(' the', int(id % 7))) contents")
+    topics = spark.range(40).selectExpr("concat('q', id) qid", "concat('the w', id) query")
+    index = ps.index_collection(spark, docs, f"{tmp_out}/index")
+    whole = rt.top_k(rt.bm25_scores(index, topics), 5)
+    want = {tuple(r) for r in whole.collect()}
+    for shard_tokens in (4_000_000, 1500, 400):
+        run = rt.bm25_search(index, topics, 5, shard_tokens=shard_tokens)
+        assert {tuple(r) for r in run.collect()} == want and len(want) == 200
+        plan = run._jdf.queryExecution().optimizedPlan().toString()
+        assert "sum(" not in plan       # no total per pair
+
+
+def test_search_ranks_documents_of_the_topic_group_apart(spark, tmp_out):
+    docs = spark.range(900).selectExpr("concat('d', id) doc_id", "'a' title", "concat('w', id % 9, repeat(' b', int(id % 11))) contents")
+    groups = spark.range(900).selectExpr("concat('d', id) doc_id", "if(id % 5 = 4, null, concat('g', id % 5)) AS `group`")
+    topics = spark.range(12).selectExpr("concat('q', id) qid", "concat('a w', id) query", "if(id % 3 = 2, null, concat('g', id % 3)) AS `group`")
+    index = ps.index_collection(spark, docs, f"{tmp_out}/index")
+    scored = (rt.bm25_scores(index, topics).join(groups.withColumnRenamed("group", "g"), "doc_id")
+              .join(topics.select("qid", "group"), "qid").selectExpr("qid", "doc_id", "score", "coalesce(g = `group`, false) same_group"))
+    want = {tuple(r) for r in rt.top_k(scored, 20, ["qid", "same_group"]).collect()}
+    for shard_tokens in (4_000_000, 500):
+        assert {tuple(r) for r in rt.bm25_search(index, topics, 20, doc_groups=groups, shard_tokens=shard_tokens).collect()} == want
