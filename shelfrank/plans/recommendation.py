@@ -156,9 +156,8 @@ def title_candidates(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     descriptions. A product whose leaf category equals the topic product's is a substitute (S), any
     other a complement (C); the topic product itself is no candidate.
 
-    Few pairs are scored in full. The related list and nearly all complements come from a top-k
-    search. Substitutes are searched only within the topic's leaf category. Only topics whose best
-    hits hold too few complements are scored against all products.
+    One search finds the best products within the topic's leaf category and the best of all others,
+    as many of each as the related list may take.
     """
     corpus = corpus_of(t).where(F.col("id").isNotNull())
     docs = corpus.select(F.col("id").alias("doc_id"), "title",
@@ -170,28 +169,11 @@ def title_candidates(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     topics = (t.rec_topics.select("qid", F.col("product_title").alias("query"), "query_asin")
               .join(leaves.withColumnRenamed("doc_id", "query_asin"), "query_asin", "left"))
 
-    def related(hits: DataFrame) -> DataFrame:
-        same = F.coalesce(F.col("group") == F.col("topic_group"), F.lit(False))
-        # Scores are kept at the precision they are ranked by, so equal scores summed in
-        # another order tie exactly and the lists come out the same on every run.
-        return (hits.join(topics.select("qid", "query_asin", F.col("group").alias("topic_group")), "qid")
-                .where("doc_id <> query_asin").join(leaves, "doc_id", "left")
-                .select(F.col("qid").alias("topic"), F.col("doc_id").alias("asin"),
-                        F.when(same, "S").otherwise("C").alias("relation"), F.round("score", rt.SCORE_DECIMALS).alias("score")))
-
     # One hit more than the list holds, as the topic product may be among them.
-    depth = rec.R_LIST_SIZE + 1
-    sinks.write_parquet(rt.bm25_search(index, topics, depth), f"{out_dir}/best")
-    best = spark.read.parquet(f"{out_dir}/best")
-    found = related(best)
-    counts = best.groupBy("qid").count().where(F.col("count") >= depth)
-    complements = found.where("relation = 'C'").groupBy(F.col("topic").alias("qid")).agg(F.count("*").alias("n"))
-    short = counts.join(complements, "qid", "left").where(F.coalesce("n", F.lit(0)) < rec.CS_LIST_SIZE)
-    same_group = topics.where("group IS NOT NULL")
-    substitutes = rt.bm25_scores(index, same_group, doc_groups=leaves.join(same_group.select("group").distinct(), "group"))
-    everything = rt.bm25_scores(index, topics.join(short, "qid", "left_semi"))
-    return (found.unionByName(related(substitutes)).unionByName(related(everything))
-            .groupBy("topic", "asin", "relation").agg(F.max("score").alias("score")))
+    hits = rt.bm25_search(index, topics, rec.R_LIST_SIZE + 1, doc_groups=leaves)
+    return (hits.join(topics.select("qid", "query_asin"), "qid").where("doc_id <> query_asin")
+            .select(F.col("qid").alias("topic"), F.col("doc_id").alias("asin"),
+                    F.when(F.col("same_group"), "S").otherwise("C").alias("relation"), "score"))
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str, run_id: str = "bm25-title",
