@@ -50,7 +50,7 @@ def test_corating_pairs_unchanged_by_splitting(spark):
     assert len(plain) == 11 * 10
 
 
-def test_category_distance_unchanged_by_splitting(spark):
+def test_category_distance_unchanged_by_splitting(spark, monkeypatch):
     from shelfrank.operators.taxonomy import category_distance
     # Made-up catalog: one root shared by every path, one path shared by many products,
     # a product without a path and a repeated product id.
@@ -62,6 +62,11 @@ def test_category_distance_unchanged_by_splitting(spark):
     plain = _rows(category_distance(products, judged, block_rows=1_000_000))
     split = _rows(category_distance(products, judged, block_rows=2))
     assert plain == split
+    assert _rows(category_distance(products, judged, block_rows=2, broadcast_rows=0)) == plain
+    # More pairs are made by more tasks.
+    monkeypatch.setattr("shelfrank.operators.taxonomy.TASK_PAIRS", 10)
+    dealt = category_distance(products, judged)
+    assert _rows(dealt) == plain and dealt.rdd.getNumPartitions() == -(-len(plain) // 10)
     got = {(a, b): (d, f) for a, b, d, f in plain}
     assert got[("A01", "B01")] == (2 + 1, 2 / 3 + 1 / 2)
     assert got[("A01", "B05")] == (0, 0.0)
