@@ -54,3 +54,11 @@ def test_product_screening_outputs(spark, sf001, tmp_out):
 
 def test_distance_build_roundtrip(spark, sf001, tmp_out):
     assert_same_rows(ps.distance_build(spark, sf001, tmp_out), sf001, ps.DISTANCE_BUILD_SQL)
+
+
+def test_distance_build_writes_what_it_returns(spark, sf001, tmp_path):
+    made = ps.distance_build(spark, sf001, str(tmp_path))
+    files = f"{tmp_path}/distances.csv"
+    written = spark.read.csv(files, header=True, schema=made.schema)
+    assert written.count() == made.count() > 0 and written.exceptAll(made).isEmpty()
+    assert not any("distances.csv" in name for name in made.inputFiles())
