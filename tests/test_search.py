@@ -4,10 +4,11 @@ import re
 import duckdb
 import pytest
 
-from shelfrank.functions.text import ENGLISH_STOP_WORDS, english_stem
+from shelfrank.functions.text import ENGLISH, ENGLISH_STOP_WORDS, PLAIN, english_stem
 from shelfrank.operators import evaluation as ev
 from shelfrank.operators import retrieval as rt
 from shelfrank.plans import search as ps
+from shelfrank.sources.tables import Tables
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -114,3 +115,10 @@ def test_search_ranks_documents_of_the_topic_group_apart(spark, tmp_out):
     want = {tuple(r) for r in rt.top_k(scored, 20, ["qid", "same_group"]).collect()}
     for shard_tokens in (4_000_000, 500):
         assert {tuple(r) for r in rt.bm25_search(index, topics, 20, doc_groups=groups, shard_tokens=shard_tokens).collect()} == want
+
+
+@pytest.mark.parametrize("analyser", [PLAIN, ENGLISH])
+def test_index_shuffles_texts_and_not_their_tokens(spark, sf001, analyser):
+    postings = rt.build_index(Tables(spark, sf001).collection_docs, analyser)
+    plan = postings._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["doc_id"]
