@@ -122,3 +122,17 @@ def test_index_shuffles_texts_and_not_their_tokens(spark, sf001, analyser):
     postings = rt.build_index(Tables(spark, sf001).collection_docs, analyser)
     plan = postings._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["doc_id"]
+
+
+def test_search_leaves_no_shuffle_files(spark, tmp_out):
+    """Only the index and the hits stay on disk, not what was shuffled to get them."""
+    docs = spark.range(500).selectExpr("concat('d', id) doc_id", "'a' title", "concat('w', id % 9) contents")
+    topics = spark.range(12).selectExpr("concat('q', id) qid", "concat('a w', id) query")
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return set(re.findall(r"shuffle_\w+", blocks.getAllFiles().mkString(" ")))
+
+    before = shuffled()
+    rt.bm25_search(ps.index_collection(spark, docs, f"{tmp_out}/index"), topics, 5, shard_tokens=400)
+    assert shuffled() <= before
