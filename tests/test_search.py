@@ -1,4 +1,5 @@
 import math
+import os
 import re
 
 import duckdb
@@ -8,6 +9,7 @@ from shelfrank.functions.text import ENGLISH, ENGLISH_STOP_WORDS, PLAIN, english
 from shelfrank.operators import evaluation as ev
 from shelfrank.operators import retrieval as rt
 from shelfrank.plans import search as ps
+from shelfrank.sources.sinks import read_run_files
 from shelfrank.sources.tables import Tables
 from tests.oracle import assert_same_rows
 
@@ -136,3 +138,11 @@ def test_search_leaves_no_shuffle_files(spark, tmp_out):
     before = shuffled()
     rt.bm25_search(ps.index_collection(spark, docs, f"{tmp_out}/index"), topics, 5, shard_tokens=400)
     assert shuffled() <= before
+
+
+def test_run_file_of_a_search_is_compressed_and_whole(spark, data_root, tmp_out):
+    ps.search_baseline(spark, os.path.join(data_root, "sf0.001"), tmp_out)
+    assert os.listdir(os.path.join(tmp_out, "run")) == ["bm25.gz"]
+    columns = ["qid", "doc_id", "rank", "score"]
+    hits = spark.read.parquet(os.path.join(tmp_out, "run_table")).select(columns).collect()
+    assert hits and sorted(read_run_files(spark, os.path.join(tmp_out, "run")).select(columns).collect()) == sorted(hits)
