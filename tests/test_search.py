@@ -107,6 +107,21 @@ def test_search_stores_no_pairs_of_topics_and_documents(spark, tmp_out):
         assert "sum(" not in plan       # no total per pair
 
 
+def test_search_hands_no_null_lists_to_python(spark, tmp_out, monkeypatch):
+    """Spark's Arrow writer slows down with every NULL list that a batch already has."""
+    docs = spark.range(60).selectExpr("concat('d', id) doc_id", "'a' title", "concat('w', id % 9) contents")
+    topics = spark.range(5).selectExpr("concat('q', id) qid", "concat('a w', id) query", "'g' AS `group`")
+    groups = docs.selectExpr("doc_id", "'g' AS `group`")
+    index = ps.index_collection(spark, docs, f"{tmp_out}/index")
+    handed, write = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, *args: handed.append(rows) or write(rows, *args))
+    rt.bm25_search(index, topics, 5)
+    rt.bm25_search(index, topics, 5, doc_groups=groups)
+    lists = [(rows, c) for rows in handed for c, kind in rows.dtypes if kind.startswith("array")]
+    assert len(lists) == 4
+    assert all(rows.where(rows[c].isNull()).isEmpty() for rows, c in lists)
+
+
 def test_search_ranks_documents_of_the_topic_group_apart(spark, tmp_out):
     docs = spark.range(900).selectExpr("concat('d', id) doc_id", "'a' title", "concat('w', id % 9, repeat(' b', int(id % 11))) contents")
     groups = spark.range(900).selectExpr("concat('d', id) doc_id", "if(id % 5 = 4, null, concat('g', id % 5)) AS `group`")
