@@ -5,7 +5,7 @@ import re
 import duckdb
 import pytest
 
-from shelfrank.functions.text import ENGLISH, ENGLISH_STOP_WORDS, PLAIN, english_stem
+from shelfrank.functions.text import ENGLISH, ENGLISH_STOP_WORDS, PLAIN, Analyser, english_stem
 from shelfrank.operators import evaluation as ev
 from shelfrank.operators import retrieval as rt
 from shelfrank.plans import search as ps
@@ -134,6 +134,21 @@ def test_search_ranks_documents_of_the_topic_group_apart(spark, tmp_out):
         assert {tuple(r) for r in rt.bm25_search(index, topics, 20, doc_groups=groups, shard_tokens=shard_tokens).collect()} == want
 
 
+def test_each_distinct_token_is_stemmed_once(spark):
+    docs = spark.createDataFrame([("a", "Cats cats", "cat runs"), ("b", None, "cats"), ("b", "cats", None), ("c", None, None)],
+                                 "doc_id string, title string, contents string")
+    stemmed = spark.sparkContext.accumulator(0)
+
+    def stem(token):
+        stemmed.add(1)
+        return token.rstrip("s")
+
+    postings = rt.build_index(docs, Analyser(PLAIN.tokens, stem))
+    assert stemmed.value == 3
+    assert postings.dtypes == rt.build_index(docs).dtypes
+    assert sorted(map(tuple, postings.collect())) == [("cat", "a", 3, 4), ("cat", "b", 2, 1), ("run", "a", 1, 4)]
+
+
 @pytest.mark.parametrize("analyser", [PLAIN, ENGLISH])
 def test_index_shuffles_texts_and_not_their_tokens(spark, sf001, analyser):
     postings = rt.build_index(Tables(spark, sf001).collection_docs, analyser)
