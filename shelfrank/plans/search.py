hard_queries: shuffle a search's hits once to evaluate them

Symptom: Evaluating a search shuffled all its hits twice.
Evidence: The plan dealt hits out by topic and document to drop repeats, then again by topic to rank them.
Fix: Hits are dealt out by topic first, which serves both steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1213 -> 613 s, shuffle 0.83 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 110 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 14657 -> 4768 s, shuffle 10.52 -> 10.39 GB, spill 6.21 -> 5.86 GB, read 2.97 -> 2.98 GB, longest task 197 -> 78 s, peak JVM execution memory of a task 3523 -> 3926 MB; with hot keys, at 1 GB of input CPU 1310 -> 583 s, shuffle 0.83 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 122 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -149,7 +149,8 @@ def evaluate_search_run(run: DataFrame, topics: DataFrame, qrels: DataFrame, run
     Evaluated queries are the topics with judgments; one without hits scores 0 on every measure.
     """
     judgments, measures = ev.best_judgments(qrels), measures or ev.standard_measures()
-    hits = ev.judged_hits(run.withColumn("run_id", F.lit(run_id)), judgments)
+    # Dealt out by topic once, hits stay where they are for every later step of a topic's list.
+    hits = ev.judged_hits(run.repartition("qid").withColumn("run_id", F.lit(run_id)), judgments)
     evaluated = topics.select("qid").join(judgments.select("qid").distinct(), "qid", "left_semi")
     return ev.fill_missing_queries(ev.score_lists(hits, judgments, measures), evaluated, run_id,
                                    [m.name for m in measures])

@@ -80,6 +80,24 @@ def test_values_of_one_hand_worked_list(spark):
     assert row.tc_ndcg_2 == pytest.approx(7 / math.log2(3) / (7 + 1 / math.log2(3)))
 
 
+def test_hits_are_shuffled_once_to_be_evaluated(spark, tmp_out):
+    rows = [("q", "a", 1, 2.0), ("q", "a", 2, 1.0), ("q", "b", 3, None), (None, "a", 1, 1.0), ("r", "a", 1, 1.0)]
+    spark.createDataFrame(rows, "qid string, doc_id string, rank int, score double").write.parquet(f"{tmp_out}/hits")
+    topics = spark.createDataFrame([("q",), ("s",), (None,)], "qid string")
+    (spark.createDataFrame([("q", "b", 1), ("q", "c", 1), ("s", "a", 1), (None, "a", 1)], "qid string, doc_id string, rel int")
+     .write.parquet(f"{tmp_out}/judgments"))
+    hits, judgments = (spark.read.parquet(f"{tmp_out}/{name}") for name in ("hits", "judgments"))
+    values = ps.evaluate_search_run(hits, topics, judgments, measures=[ev.recall(10)])
+    assert sorted(values.select("qid", "value").collect()) == [("q", 0.5), ("s", 0.0)]
+    lines = values._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth, above = [re.search(r"\w|\*", line).start() for line in lines], 0
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and "score" in line)
+    for i in range(at, -1, -1):
+        if depth[i] < depth[at]:
+            at, above = i, above + ("Exchange hashpartitioning" in lines[i])
+    assert above == 1
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("frequent_df", [0, 3, 20, 100])
 def test_two_phase_search_is_exact(spark, request, which, frequent_df, tmp_out):
